@@ -77,3 +77,73 @@ def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-delay percentiles per country from quantile sketches."""
     return stats.approx_lateness_quantiles(read_feed(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+
+_ANSWER_COLUMNS = ("Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, "
+                   "Growing_Stress, Changes_Habits, Mental_Health_History, Mood_Swings, Coping_Struggles, "
+                   "Work_Interest, Social_Weakness, mental_health_interview, care_options")
+_ALL_COLUMNS = '"Timestamp", ' + _ANSWER_COLUMNS
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM responses"
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'responses' AS table_name, count(*) AS row_count FROM responses
+  UNION ALL SELECT 'response_feed', count(*) FROM response_feed
+  UNION ALL SELECT 'landing_files', count(*) FROM landing_files
+  UNION ALL SELECT 'model_rows', count(*) FROM model_rows
+  UNION ALL SELECT 'declared_checks', count(*) FROM declared_checks)
+ORDER BY row_count DESC, table_name
+"""
+
+VALUE_FREQUENCIES_SQL = f"""
+SELECT column_name, value, count(*) AS n_records
+FROM (SELECT * FROM (SELECT {_ANSWER_COLUMNS} FROM responses) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_ANSWER_COLUMNS}
+     )))
+GROUP BY 1, 2
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {_ALL_COLUMNS}, count(*) AS copies FROM responses GROUP BY ALL HAVING count(*) >= 2
+"""
+
+NULL_RATE_BY_DAY_SQL = f"""
+WITH d AS (SELECT CAST(("Timestamp" AT TIME ZONE 'UTC') AS DATE) AS event_date, * FROM responses
+           WHERE "Timestamp" IS NOT NULL),
+long AS (SELECT * FROM (SELECT event_date, {_ANSWER_COLUMNS} FROM d) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_ANSWER_COLUMNS}
+        )))
+SELECT event_date, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_count
+FROM long GROUP BY 1, 2
+"""
+
+COMBINED_RESPONSES_SQL = f"""
+SELECT {_ALL_COLUMNS} FROM responses UNION ALL SELECT {_ALL_COLUMNS} FROM response_feed
+"""
+
+FEED_RESENT_FILES_SQL = f"""
+WITH files AS (SELECT file_name, count(*) AS n, min(arrived_at) AS at FROM response_feed GROUP BY 1),
+pairs AS (
+  SELECT o.file_name AS original_name, r.file_name AS resent_name, o.n AS original_rows, r.n AS resent_rows,
+         (epoch(r.at) - epoch(o.at))::BIGINT AS delay_seconds
+  FROM files r JOIN files o ON r.file_name LIKE '%-resent.csv'
+   AND o.file_name = left(r.file_name, length(r.file_name) - 11) || '.csv'),
+o_rows AS (SELECT p.resent_name, {_ALL_COLUMNS}, count(*) AS k FROM response_feed f
+           JOIN pairs p ON f.file_name = p.original_name GROUP BY ALL),
+r_rows AS (SELECT p.resent_name, {_ALL_COLUMNS}, count(*) AS k FROM response_feed f
+           JOIN pairs p ON f.file_name = p.resent_name GROUP BY ALL),
+diff AS (SELECT resent_name FROM (SELECT * FROM o_rows EXCEPT ALL SELECT * FROM r_rows)
+         UNION SELECT resent_name FROM (SELECT * FROM r_rows EXCEPT ALL SELECT * FROM o_rows))
+SELECT original_name, resent_name, original_rows, resent_rows,
+       resent_name NOT IN (SELECT resent_name FROM diff) AS same_rows, delay_seconds
+FROM pairs
+"""
+
+LATENESS_QUANTILES_SQL = """
+WITH d AS (SELECT Country AS country, (epoch_us(arrived_at) - epoch_us("Timestamp")) / 1e6 AS delay
+           FROM response_feed WHERE "Timestamp" IS NOT NULL)
+SELECT country, count(*) AS n,
+       quantile_disc(delay, 0.5) AS p50, quantile_disc(delay, 0.9) AS p90, quantile_disc(delay, 0.99) AS p99
+FROM d GROUP BY country
+"""

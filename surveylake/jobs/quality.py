@@ -52,3 +52,60 @@ def declared_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_declared_checks(checks, targets, default=starter)
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+
+CHECK_UNIQUE_SQL = """
+SELECT model, id AS value, count(*) AS n_records FROM model_rows
+WHERE id IS NOT NULL GROUP BY model, id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = "SELECT model, id FROM model_rows WHERE id IS NULL"
+
+FIRST_MODEL_NOT_NULL_SQL = "SELECT id FROM model_rows WHERE model = 'first_model' AND id IS NOT NULL"
+
+SECOND_MODEL_FILTER_SQL = "SELECT id FROM model_rows WHERE model = 'first_model' AND id = 1"
+
+_ANSWERS = ("Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, Growing_Stress, "
+            "Changes_Habits, Mental_Health_History, Mood_Swings, Coping_Struggles, Work_Interest, Social_Weakness, "
+            "mental_health_interview, care_options")
+
+CHECK_ACCEPTED_VALUES_SQL = f"""
+WITH long AS (
+  SELECT 'responses' AS model, column_name, value
+  FROM (SELECT {_ANSWERS} FROM responses) UNPIVOT (value FOR column_name IN ({_ANSWERS}))
+  UNION ALL
+  SELECT 'response_feed', column_name, value
+  FROM (SELECT {_ANSWERS} FROM response_feed) UNPIVOT (value FOR column_name IN ({_ANSWERS})))
+SELECT c.check_id, l.value, count(*) AS n_records
+FROM declared_checks c JOIN long l ON l.model = c.model AND l.column_name = c.column_name
+WHERE c.check_name = 'accepted_values' AND l.value IS NOT NULL
+  AND NOT list_contains(string_split(c.accepted, '|'), l.value)
+GROUP BY 1, 2
+"""
+
+DECLARED_CHECK_RUN_SQL = f"""
+WITH long AS (
+  SELECT 'responses' AS model, column_name, value
+  FROM (SELECT CAST("Timestamp" AS VARCHAR) AS "Timestamp", {_ANSWERS} FROM responses)
+       UNPIVOT INCLUDE NULLS (value FOR column_name IN ("Timestamp", {_ANSWERS}))
+  UNION ALL
+  SELECT 'response_feed', column_name, value
+  FROM (SELECT CAST("Timestamp" AS VARCHAR) AS "Timestamp", {_ANSWERS} FROM response_feed)
+       UNPIVOT INCLUDE NULLS (value FOR column_name IN ("Timestamp", {_ANSWERS}))
+  UNION ALL
+  SELECT model, 'id', CAST(id AS VARCHAR) FROM model_rows),
+counts AS (SELECT model, column_name, value, count(*) AS n FROM long GROUP BY ALL),
+f AS (
+  SELECT c.check_id, c.model, c.column_name, c.check_name,
+         coalesce(CASE c.check_name
+           WHEN 'not_null' THEN sum(k.n) FILTER (WHERE k.value IS NULL)
+           WHEN 'unique' THEN count(*) FILTER (WHERE k.value IS NOT NULL AND k.n > 1)
+           ELSE count(*) FILTER (WHERE k.value IS NOT NULL
+                                 AND NOT list_contains(string_split(c.accepted, '|'), k.value)) END, 0)::BIGINT
+           AS failures
+  FROM declared_checks c LEFT JOIN counts k ON k.model = c.model AND k.column_name = c.column_name
+  GROUP BY c.check_id, c.model, c.column_name, c.check_name, c.accepted)
+SELECT *, failures = 0 AS passed FROM f
+"""

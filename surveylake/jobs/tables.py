@@ -47,3 +47,31 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     view, root = _load(spark, data_dir)
     return build_models(spark, view, fresh_name("stg_mental_health"), fresh_name("fct_mental_health_analysis"),
                         f"{root}-fact")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+
+_RAW = ('"Timestamp", Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, '
+        'Growing_Stress, Changes_Habits, Mental_Health_History, Mood_Swings, Coping_Struggles, Work_Interest, '
+        'Social_Weakness, mental_health_interview, care_options')
+
+WAREHOUSE_LOAD_SQL = f"""
+SELECT {_RAW}, CAST(("Timestamp" AT TIME ZONE 'UTC') AS DATE) AS event_date FROM responses
+"""
+
+DAY_RANGE_READ_SQL = f"""
+SELECT * FROM ({WAREHOUSE_LOAD_SQL}) WHERE event_date BETWEEN DATE '2025-04-01' AND DATE '2025-04-07'
+"""
+
+PARTITION_DAY_COUNTS_SQL = """
+SELECT CAST(("Timestamp" AT TIME ZONE 'UTC') AS DATE) AS event_date, count(*) AS row_count FROM responses GROUP BY 1
+"""
+
+MODEL_BUILD_SQL = """
+SELECT "Timestamp" AS created_at, Gender AS gender, Country AS country, Occupation AS occupation, self_employed,
+       family_history, treatment, Days_Indoors AS days_indoors, Growing_Stress AS growing_stress,
+       Changes_Habits AS changes_habits, Mental_Health_History AS mental_health_history, Mood_Swings AS mood_swings,
+       Coping_Struggles AS coping_struggles, Work_Interest AS work_interest, Social_Weakness AS social_weakness,
+       mental_health_interview, care_options
+FROM responses
+"""
