@@ -10,6 +10,14 @@ The package is organised by role:
 - ``jobs``       ready-made jobs ``job(spark, data_dir) -> DataFrame`` over a folder of tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from surveylake.schema import FACT_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, STRING_COLUMNS
 
+# The few Python functions that run on executors (archive unpacking, Unicode folding) are
+# shipped with the job by value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["FACT_COLUMNS", "RAW_COLUMNS", "RAW_SCHEMA", "STRING_COLUMNS"]

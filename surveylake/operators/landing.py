@@ -42,8 +42,8 @@ def header_drift_report(files: DataFrame) -> DataFrame:
     return files.select(
         "file_name",
         F.size(header).cast("bigint").alias("n_columns"),
-        F.filter(raw, lambda c: ~F.coalesce(F.array_contains(header, c), F.lit(False))).alias("missing_columns"),
-        F.filter(header, lambda h: h.isNull() | ~F.array_contains(raw, h)).alias("extra_columns"),
+        F.filter(raw, lambda c: ~F.array_contains(header, c)).alias("missing_columns"),
+        F.filter(header, lambda h: ~F.array_contains(raw, h)).alias("extra_columns"),
         (header == raw).alias("same_order"),
     )
 
@@ -119,7 +119,7 @@ def csv_scan_inferred(records: DataFrame) -> DataFrame:
     is_dec = v.rlike(DECIMAL_SHAPE)
     is_bool = v.isin(list(BOOLEAN_TEXTS))
     agg = cells.groupBy("source_path", "file_name", "pos").agg(
-        F.max(F.when(~is_data, v)).alias("column_name"),
+        F.max(F.when(~is_data, F.coalesce(v, F.lit("")))).alias("column_name"),
         F.max("file_records").alias("_file_records"),
         F.count_if(present).alias("_present"),
         F.count_if(present & ~is_int).alias("_not_int"),

@@ -101,7 +101,8 @@ def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
     ``names`` maps ``raw``, ``staging`` and ``fact`` to catalog names. The fact table of run
     ``run_id`` is stored as ``<fact>__<run_id>`` at ``<lake_root>/fact/run=<run_id>`` and
     published under ``<fact>`` once complete. The declared checks run against the new raw
-    view and fact table (and any ``extra_targets``).
+    view and fact table (and any ``extra_targets``); their report is stored as the table
+    ``<fact>_checks``.
     """
     spark = listing.sparkSession
     run_id = run_id or new_run_id()
@@ -109,12 +110,13 @@ def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
     stored = f"{names['fact']}__{run_id}"
     build_models(spark, names["raw"], names["staging"], stored, f"{lake_root.rstrip('/')}/fact/run={run_id}")
     fact = publish_view(spark, names["fact"], f"SELECT * FROM {quote(stored)}")
-    result = None
+    report = None
     if checks:
         targets = {"responses": CheckTarget(raw.select(*RAW_COLUMNS)), names["fact"]: CheckTarget(fact)}
         targets.update(extra_targets or {})
-        result = run_declared_checks(checks, targets, default=None)
-    return RefreshResult(fact, result)
+        report = materialize_table(run_declared_checks(checks, targets, default=None), f"{names['fact']}_checks",
+                                   f"{lake_root.rstrip('/')}/checks/run={run_id}")
+    return RefreshResult(fact, report)
 
 
 def refresh_day_diff(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:

@@ -152,8 +152,11 @@ def record_fields(record: Column) -> Column:
 
 
 def header_fields(files: DataFrame) -> Column:
-    """The header fields of a parsed file (an empty array when the file has no line)."""
-    return F.coalesce(record_fields(F.get(F.col("records"), 0)), F.array().cast("array<string>"))
+    """The header names of a parsed file, exactly as written (an empty name stays an empty
+    string); an empty array when the file has no line."""
+    first = F.get(F.col("records"), 0)
+    names = _dequote_all(F.regexp_extract_all(F.concat(F.lit(","), first), F.lit(FIELD_PATTERN), 1), keep_empty=True)
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -178,13 +181,14 @@ def split_records(files: DataFrame) -> DataFrame:
                            record_fields(F.col("record")).alias("fields"))
 
 
-def _dequote_all(raw_fields: Column) -> Column:
-    """Strip the surrounding quotes of quoted fields, undouble inner quotes, empty -> NULL."""
+def _dequote_all(raw_fields: Column, keep_empty: bool = False) -> Column:
+    """Strip the surrounding quotes of quoted fields and undouble inner quotes; empty fields
+    become NULL unless ``keep_empty``."""
     def one(f: Column) -> Column:
         quoted = f.startswith('"') & (F.length(f) >= 2) & f.endswith('"')
         inner = F.substr(f, F.lit(2), F.length(f) - 2)
         value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-        return F.nullif(value, F.lit(""))
+        return value if keep_empty else F.nullif(value, F.lit(""))
     return F.transform(raw_fields, one)
 
 
