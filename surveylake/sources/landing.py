@@ -104,10 +104,14 @@ def archive_members(listing: DataFrame, with_content: bool = False) -> DataFrame
     return zips.mapInPandas(_unzip(with_content), MEMBER_SCHEMA)
 
 
-def csv_inputs(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
+def csv_inputs(listing: DataFrame, incoming: str = INCOMING, spread: int | None = None) -> DataFrame:
     """The CSV texts the load reads: (source_path, file_name, content).
 
     ``file_name`` is the object's last path segment, or the member name for a zip member.
+    Parsing a text is CPU-bound and a text is never split, so the texts are hash-spread over
+    ``spread`` tasks by file (default: the cluster's parallelism) before they are parsed; a
+    listing that arrives in few partitions (few large row groups, or many small files packed
+    together) would otherwise be parsed by few tasks.
     """
     chosen = _with_kind(listing, incoming).where("selected")
     plain = chosen.where(F.col("kind") == "csv").select(
@@ -116,7 +120,8 @@ def csv_inputs(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
                .where("is_csv")
                .select(F.col("archive_path").alias("source_path"), F.col("member_name").alias("file_name"),
                        "content"))
-    return plain.unionByName(members)
+    tasks = spread or listing.sparkSession.sparkContext.defaultParallelism
+    return plain.unionByName(members).repartition(tasks, "source_path", "file_name")
 
 
 def require_inputs(listing: DataFrame, incoming: str = INCOMING) -> None:
