@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.timestamps import utc_date
 from surveylake.schema import EVENT_DATE, RAW_COLUMNS, RAW_TABLE_SCHEMA
-from surveylake.session import fresh_name, fresh_path, use_utc
+from surveylake.session import fresh_name, fresh_path, session_settings, use_utc
 
 
 class EmptySnapshotError(ValueError):
@@ -51,14 +51,17 @@ def truncate_load(snapshot: DataFrame, name: str) -> None:
 
     The overwrite is static, so days missing from the snapshot disappear. An empty snapshot
     is refused. Rows are rebalanced by day before the write so each day gets few files of a
-    bounded size; adaptive execution splits a day that holds a large share of the rows.
+    bounded size; adaptive execution splits a day that holds a large share of the rows. Small
+    shuffle partitions are not merged for this write: one task per merged partition would
+    write every day folder of it one after another.
     """
     spark = snapshot.sparkSession
     if snapshot.limit(1).count() == 0:
         raise EmptySnapshotError(f"refusing to load an empty snapshot into {name}")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     rows = with_event_date(snapshot).hint("rebalance", EVENT_DATE)
-    rows.write.insertInto(quote(name), overwrite=True)
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static",
+                                  "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows.write.insertInto(quote(name), overwrite=True)
 
 
 def publish_view(spark: SparkSession, view: str, sql_body: str) -> DataFrame:
@@ -71,8 +74,9 @@ def load_raw_table(snapshot: DataFrame, name: str, root: str, run_id: str | None
     """Load ``snapshot`` as a new version of the raw table and publish it as view ``name``.
 
     The version table ``<name>__<run_id>`` lives at ``<root>/<run_id>``; it is created if
-    absent and all its partitions are replaced. The view moves to it only after its row count
-    matches the snapshot's, so readers see either the old or the new version, never a mix.
+    absent and all its partitions are replaced. The view moves to it only after the load job
+    has committed (a failed task or job raises before that), so readers see either the old
+    or the new version, never a mix.
     """
     spark = snapshot.sparkSession
     use_utc(spark)
@@ -80,10 +84,6 @@ def load_raw_table(snapshot: DataFrame, name: str, root: str, run_id: str | None
     version = f"{name}__{run_id}"
     ensure_raw_table(spark, version, f"{root.rstrip('/')}/{run_id}")
     truncate_load(snapshot, version)
-    expected = snapshot.count()
-    loaded = spark.table(quote(version)).count()
-    if loaded != expected:
-        raise RuntimeError(f"{version}: loaded {loaded} rows, snapshot has {expected}; view not moved")
     return publish_view(spark, name, f"SELECT * FROM {quote(version)}")
 
 

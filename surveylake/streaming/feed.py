@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from surveylake.functions.answers import gap_counts
 from surveylake.functions.timestamps import seconds_between, utc_date
 from surveylake.schema import EVENT_DATE, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from surveylake.session import use_utc
+from surveylake.session import session_settings, use_utc
 
 
 def read_feed_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None,
@@ -45,7 +45,8 @@ def read_feed_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int
             .option("multiLine", "true").csv(inbox)
         return rows.select(F.col("_metadata.file_path").alias("file_name"),
                            F.col("_metadata.file_modification_time").alias("arrived_at"), *RAW_COLUMNS)
-    return reader.schema(FEED_SCHEMA).format(file_format).load(inbox)
+    # Columns the inbox layout adds (such as a day folder's partition value) are dropped.
+    return reader.schema(FEED_SCHEMA).format(file_format).load(inbox).select(*FEED_SCHEMA.fieldNames())
 
 
 # --- aggregations (each works on a streaming or a batch DataFrame) -------------------------
@@ -119,20 +120,30 @@ def latest_result(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/epoch={max(epochs)}")
 
 
-def run_complete(aggregate: DataFrame, output: str, checkpoint: str, until_drained: bool = True):
+def _state_partitions(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    # The number of state-store partitions is fixed when a query first starts. The state here
+    # is one row per group, so the cluster's core count is plenty; a session default sized for
+    # row shuffles would add a state file per partition per micro-batch for nothing.
+    return {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+
+
+def run_complete(aggregate: DataFrame, output: str, checkpoint: str, until_drained: bool = True,
+                 state_partitions: int | None = None):
     """Run a streaming aggregation in complete mode, publishing the result after each batch.
 
     With ``until_drained`` the query processes everything available and stops (a scheduled
     run); otherwise it keeps running and the handle is returned.
     """
+    spark = aggregate.sparkSession
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_publish_each_batch(output)))
     if until_drained:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if until_drained:
-        query.awaitTermination()
+    with session_settings(spark, _state_partitions(spark, state_partitions)):
+        query = writer.start()
+        if until_drained:
+            query.awaitTermination()
     return query
 
 
