@@ -59,24 +59,36 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
         seconds_between(F.col("arrived_at"), F.col("Timestamp")).alias("delay"))
 
 
-def lateness_quantiles(feed: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+def lateness_quantiles(feed: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                       partitions: int | None = None) -> DataFrame:
     """Exact delay percentiles per country: the smallest delay d with at least q * n delays <= d.
 
-    Delays are first counted per (country, delay) with a map-side combine, then a running
-    count over each country's distinct delays finds the first delay whose cumulative count
-    reaches ceil(q * n). A hot country contributes its distinct delays, not its rows.
+    Delays are first counted per (country, delay) with a map-side combine. The distinct pairs
+    are then range-partitioned by (country, delay), so a country with very many distinct
+    delays is spread over several tasks (equal keys stay together). Each task keeps running
+    counts per (task, country); the few per-task totals give each task's offset within its
+    country, and offset + running count is a delay's global cumulative count. The percentile is
+    the first delay whose cumulative count reaches ceil(q * n).
     """
-    delays = arrival_delays(feed)
-    counted = delays.groupBy("country", "delay").agg(F.count(F.lit(1)).alias("k"))
-    w_country = Window.partitionBy("country")
-    w_running = w_country.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counted.withColumn("cum", F.sum("k").over(w_running))
-           .withColumn("n", F.sum("k").over(w_country)))
+    spark = feed.sparkSession
+    parts = partitions or max(spark.sparkContext.defaultParallelism,
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = arrival_delays(feed).groupBy("country", "delay").agg(F.count(F.lit(1)).alias("k"))
+    ranged = counted.repartitionByRange(parts, "country", "delay").withColumn("part", F.spark_partition_id())
+    running = Window.partitionBy("part", "country").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("local_cum", F.sum("k").over(running))
+    totals = local.groupBy("country", "part").agg(F.sum("k").alias("part_rows"))
+    before = Window.partitionBy("country").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (totals.withColumn("offset", F.coalesce(F.sum("part_rows").over(before), F.lit(0)))
+               .withColumn("n", F.sum("part_rows").over(Window.partitionBy("country")))
+               .select(F.col("country").alias("o_country"), F.col("part").alias("o_part"), "offset", "n"))
+    joined = local.join(offsets, (F.col("part") == F.col("o_part")) & F.col("country").eqNullSafe(F.col("o_country")))
+    cum = joined.select("country", "delay", (F.col("offset") + F.col("local_cum")).alias("cum"), "n")
     picks = []
     for q in quantiles:
         need = F.ceil(F.lit(q) * F.col("n"))
         picks.append(F.min(F.when(F.col("cum") >= need, F.col("delay"))).alias(f"p{int(round(q * 100))}"))
-    return cum.groupBy("country").agg(F.first("n").cast("bigint").alias("n"), *picks)
+    return cum.groupBy("country").agg(F.max("n").cast("bigint").alias("n"), *picks)
 
 
 def approx_lateness_quantiles(feed: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
