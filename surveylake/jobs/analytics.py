@@ -135,7 +135,7 @@ def sampled_treatment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sampled_treatment_rate(read_responses(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+# DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 # Times are turned into UTC wall-clock time before any date or hour is taken.
 
 INDICATOR_BREAKDOWN_SQL = """

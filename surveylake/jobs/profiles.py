@@ -79,7 +79,7 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_lateness_quantiles(read_feed(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+# DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 _ANSWER_COLUMNS = ("Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, "
                    "Growing_Stress, Changes_Habits, Mental_Health_History, Mood_Swings, Coping_Struggles, "

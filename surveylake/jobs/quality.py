@@ -54,7 +54,7 @@ def declared_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+# DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 CHECK_UNIQUE_SQL = """
 SELECT model, id AS value, count(*) AS n_records FROM model_rows

@@ -49,7 +49,7 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
                         f"{root}-fact")
 
 
-# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+# DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 _RAW = ('"Timestamp", Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, '
         'Growing_Stress, Changes_Habits, Mental_Health_History, Mood_Swings, Coping_Struggles, Work_Interest, '

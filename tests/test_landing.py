@@ -13,7 +13,7 @@ import pytest
 from surveylake.operators import landing as reports
 from surveylake.plans import snapshot
 from surveylake.sources import landing
-from tests import landing_reference as ref
+from tests import plain_landing as ref
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job that has DuckDB SQL beside it returns the same rows as DuckDB running that SQL.
 
 Jobs and their SQL are paired by name: ``treatment_gap`` and ``TREATMENT_GAP_SQL``.
 """
@@ -24,5 +24,5 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job, sql, ordered", _pairs())
-def test_job_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_job_matches_duckdb_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=ordered)
