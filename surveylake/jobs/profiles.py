@@ -69,6 +69,11 @@ def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_resent_files(read_feed(spark, data_dir))
 
 
+def feed_without_resent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with exact re-deliveries of a file removed, so counts stop doubling resends."""
+    return feed.feed_without_resent(read_feed(spark, data_dir))
+
+
 def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact arrival-delay percentiles per country."""
     return stats.lateness_quantiles(read_feed(spark, data_dir))
@@ -140,6 +145,12 @@ SELECT original_name, resent_name, original_rows, resent_rows,
 FROM pairs
 """
 
+FEED_WITHOUT_RESENT_SQL = f"""
+WITH resent AS ({FEED_RESENT_FILES_SQL})
+SELECT * FROM response_feed
+WHERE file_name NOT IN (SELECT resent_name FROM resent WHERE same_rows)
+"""
+
 LATENESS_QUANTILES_SQL = """
 WITH d AS (SELECT Country AS country, (epoch_us(arrived_at) - epoch_us("Timestamp")) / 1e6 AS delay
            FROM response_feed WHERE "Timestamp" IS NOT NULL)

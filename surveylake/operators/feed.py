@@ -47,3 +47,15 @@ def feed_resent_files(feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("same_rows"), F.lit(True)).alias("same_rows"),
         (F.unix_seconds(F.col("_resent_at")) - F.unix_seconds(F.col("_original_at"))).alias("delay_seconds"),
     )
+
+
+def feed_without_resent(feed: DataFrame) -> DataFrame:
+    """The feed without the rows of resent files that repeat their original exactly.
+
+    A resent file whose rows differ from the original's is kept: it may carry corrections.
+    Rows are dropped by file with an anti join against the (small) list of redundant resent
+    files, so no row is compared twice.
+    """
+    redundant = (feed_resent_files(feed).where(F.col("same_rows"))
+                 .select(F.col("resent_name").alias("file_name")))
+    return feed.join(redundant, "file_name", "left_anti")
