@@ -106,7 +106,8 @@ def csv_scan_inferred(records: DataFrame) -> DataFrame:
     A column with only missing values is ``double``; a file without data records has only
     ``string`` columns. Records bind by position; fields past the header are ignored.
 
-    One aggregation per (file, position) over header and data fields together.
+    One hash aggregation per (file, position) over header and data fields together; the
+    header name is kept as a one-element list, which keeps the aggregation hash-based.
     """
     cells = records.where(F.col("record_number").isNotNull()).select(
         "source_path", "file_name", "file_records", "header_width", "record_number",
@@ -119,7 +120,7 @@ def csv_scan_inferred(records: DataFrame) -> DataFrame:
     is_dec = v.rlike(DECIMAL_SHAPE)
     is_bool = v.isin(list(BOOLEAN_TEXTS))
     agg = cells.groupBy("source_path", "file_name", "pos").agg(
-        F.max(F.when(~is_data, F.coalesce(v, F.lit("")))).alias("column_name"),
+        F.collect_list(F.when(~is_data, F.coalesce(v, F.lit("")))).alias("_header"),
         F.max("file_records").alias("_file_records"),
         F.count_if(present).alias("_present"),
         F.count_if(present & ~is_int).alias("_not_int"),
@@ -132,5 +133,5 @@ def csv_scan_inferred(records: DataFrame) -> DataFrame:
             .when(F.col("_not_dec") == 0, F.lit("double"))
             .when(F.col("_not_bool") == 0, F.lit("boolean"))
             .otherwise(F.lit("string")))
-    return agg.select("file_name", (F.col("pos") + 1).cast("bigint").alias("ordinal"), "column_name",
-                      kind.alias("inferred_type"))
+    return agg.select("file_name", (F.col("pos") + 1).cast("bigint").alias("ordinal"),
+                      F.get(F.col("_header"), 0).alias("column_name"), kind.alias("inferred_type"))
