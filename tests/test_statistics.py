@@ -169,3 +169,11 @@ def test_chi_square_zero_rows(spark):
     df = spark.createDataFrame([("Maybe", "Yes")], "treatment string, Gender string")
     out = {r.column_name: r for r in stats.chi_square_association(df, columns=["Gender"]).collect()}
     assert out["Gender"].n == 0 and out["Gender"].statistic is None and out["Gender"].dof == 0
+
+
+def test_frequent_sets_fallback_agrees(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/responses.parquet")
+    masks = {tuple(r.items): r.support_count for r in learn_ops.frequent_answer_sets(df, 0.3).collect()}
+    growth = {tuple(r.items): r.support_count
+              for r in learn_ops.frequent_answer_sets(df, 0.3, max_candidates=1).collect()}
+    assert masks == growth and len(masks) > 16
