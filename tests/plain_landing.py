@@ -83,3 +83,33 @@ def snapshot_rows(rows):
             vals = [(v if v != "" else None) for v in rec[:17]] + [None] * max(0, 17 - len(rec))
             out.append(tuple([load_timestamp(vals[0])] + vals[1:]))
     return out
+
+
+_MISSING = {"", "NA", "N/A", "NaN", "null", "NULL"}
+_BOOLS = {"True", "False", "true", "false", "TRUE", "FALSE"}
+_INT = re.compile(r"^[+-]?[0-9]+$")
+_DEC = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def inferred_types(text):
+    """(column name, type) per header field under the inference rules."""
+    recs = records(text)
+    header, data = recs[0], recs[1:]
+    out = []
+    for i, name in enumerate(header):
+        if not data:
+            out.append((name, "string"))
+            continue
+        values = [r[i] for r in data if i < len(r) and r[i] not in _MISSING]
+        if not values:
+            kind = "double"
+        elif all(_INT.match(v) and -2**63 <= int(v) < 2**63 for v in values):
+            kind = "bigint"
+        elif all(_DEC.match(v) for v in values):
+            kind = "double"
+        elif all(v in _BOOLS for v in values):
+            kind = "boolean"
+        else:
+            kind = "string"
+        out.append((name, kind))
+    return out

@@ -110,10 +110,21 @@ def test_strict_load_reasons(spark, listing, listing_rows, scratch):
 def test_inferred_types(listing, listing_rows):
     got = {(r.file_name, r.ordinal): (r.column_name, r.inferred_type)
            for r in reports.csv_scan_inferred(landing.csv_records(listing)).collect()}
-    assert len(got) == sum(len(ref.records(t)[0]) for _, t in ref.selected_texts(listing_rows))
-    assert all(v[1] in ("bigint", "double", "boolean", "string") for v in got.values())
-    # Every data file here has free text in its first column.
-    assert all(v[1] == "string" for (f, o), v in got.items() if o == 1)
+    expected = {(name, i + 1): v for name, text in ref.selected_texts(listing_rows)
+                for i, v in enumerate(ref.inferred_types(text))}
+    assert got == expected
+
+
+def test_inferred_types_of_made_up_columns(spark):
+    # Made-up columns: integers, decimals, booleans, mixed text, all missing, and a header-only file.
+    text = "i,d,b,s,m\n1,1.5,true,x,NA\n-2,2,FALSE,3,\n+3,.5,True,,null\n"
+    listing = _listing_of(spark, {"landing/incoming/t.csv": text.encode(),
+                                  "landing/incoming/h.csv": b"only,header\n"})
+    got = {(r.file_name, r.column_name): r.inferred_type
+           for r in reports.csv_scan_inferred(landing.csv_records(listing)).collect()}
+    assert got == {("t.csv", "i"): "bigint", ("t.csv", "d"): "double", ("t.csv", "b"): "boolean",
+                   ("t.csv", "s"): "string", ("t.csv", "m"): "double",
+                   ("h.csv", "only"): "string", ("h.csv", "header"): "string"}
 
 
 def test_archive_members_and_selection(listing, listing_rows):
