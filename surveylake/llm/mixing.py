@@ -147,25 +147,26 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], doc_
     quota = spark.createDataFrame(plan, "sources array<string>, copies int, rest double, source_size array<long>, "
                                         "target array<double>")
 
+    # What is broadcast has one row per pattern, like the flow network above.
     # Take documents up to the cell in which the rest is reached: among 4,096 ranges of cells, then
     # within one. The document whose size comes nearest to what is still missing completes them.
     def reached(frame: DataFrame, level: Column, limits: DataFrame) -> DataFrame:
         bins = frame.groupBy("sources", level.alias("bin")).agg(F.sum("size").alias("words"))
         before = F.sum("words").over(Window.partitionBy("sources").orderBy("bin")) - F.col("words")
-        return (bins.withColumn("before", before).join(limits, "sources")
+        return (bins.withColumn("before", before).join(F.broadcast(limits), "sources")
                 .filter((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
                 .select("sources", "bin", (F.col("rest") - F.col("before")).alias("rest")))
 
     ranges = reached(sized, F.shiftright("cell", _BINS), quota.select("sources", "rest")).withColumnRenamed("bin", "range")
-    inside = sized.join(ranges.select("sources", "range"), "sources").filter(F.shiftright("cell", _BINS) == F.col("range"))
+    inside = sized.join(F.broadcast(ranges.select("sources", "range")), "sources").filter(F.shiftright("cell", _BINS) == F.col("range"))
     cuts = reached(inside, F.col("cell"), ranges.select("sources", "rest")).toDF("sources", "cut", "missing")
     off = F.abs(F.col("size") - F.col("missing"))
-    last = (sized.join(cuts, "sources").filter((F.col("cell") >= F.col("cut")) & (off < F.col("missing")))
+    last = (sized.join(F.broadcast(cuts), "sources").filter((F.col("cell") >= F.col("cut")) & (off < F.col("missing")))
             .groupBy("sources").agg(F.min_by(F.struct("cell", "size"), F.struct(off, "cell")).alias("last")))
     chosen = quota.join(cuts, "sources", "left").join(last, "sources", "left")
     once_more = F.coalesce((F.col("cell") < F.col("cut")) | (F.struct("cell", "size") == F.col("last")),
                            F.col("cell") < F.col("cut"), F.lit(False))
-    return sized.join(chosen, "sources").select(
+    return sized.join(F.broadcast(chosen), "sources").select(
         "row", "sources", "size", "source_size", "target",
         (F.col("size") * (F.col("copies") + once_more.cast("int"))).alias("taken"))
 
