@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from surveylake.llm.words import blocks, hash_spans, text_bytes
+from surveylake.llm.words import blocks, code_points, hash_spans, text_bytes
 from surveylake.sources.tables import read_table
 
 SHARD_BYTES = 4 << 20
@@ -168,15 +168,8 @@ class TokenCounter:
 
     def _symbols(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The splitter's input symbol of every character, and where each character begins."""
-        at = np.flatnonzero((data & 0xC0) != 0x80)
-        lead = data[at].astype(np.int32)
+        lead, at = code_points(data)
         classes = self.classes[lead]
-        for low, high, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, 0xF8, 4)):
-            wide = np.flatnonzero((lead >= low) & (lead < high))
-            point = lead[wide] & (0x7F >> size)
-            for k in range(1, size):
-                point = point << 6 | (data[at[wide] + k] & 0x3F)
-            classes[wide] = self.classes[point]
         first = np.zeros(len(at) + 3, bool)
         first[np.searchsorted(at, offsets)] = True  # also one past the end
         symbols = classes.copy()

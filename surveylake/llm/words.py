@@ -100,3 +100,17 @@ def cut_words(texts: pa.Array) -> Words:
     end = np.flatnonzero(last) + 1
     return Words(data, hash_spans(lowered, start, end), start, end,
                  np.searchsorted(start, offsets), offsets)
+
+
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 bytes, and the byte at which each begins."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    points = data[at].astype(np.int32)
+    lead = points.copy()
+    for low, high, size in ((0xC0, 0xE0, 2), (0xE0, 0xF0, 3), (0xF0, 0xF8, 4)):
+        wide = np.flatnonzero((lead >= low) & (lead < high))
+        point = lead[wide] & (0x7F >> size)
+        for k in range(1, size):
+            point = point << 6 | (data[at[wide] + k] & 0x3F)
+        points[wide] = point
+    return points, at
