@@ -21,6 +21,11 @@ from surveylake.sources.tables import read_table
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """``n_chars`` as the changed texts have it."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the stored labels does not find toxic."""
     return without_toxic(docs, learn_toxicity(docs, read_table(spark, data_dir, "labels")))
@@ -28,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines found in several documents stay in one; documents left without lines go."""
-    return without_shared_lines(docs)
+    return _recounted(without_shared_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the benchmark passages they held."""
-    return remove_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return _recounted(remove_passages(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
