@@ -16,6 +16,7 @@ from surveylake.llm.words import _byte_classes, cut_words
 
 WINDOW = 32
 STRIDE = 16
+PART = 8192
 _CHAR_BITS = 14
 
 
@@ -107,9 +108,14 @@ class GatedNetwork:
             states[t] = state
         return states
 
-    def logits(self, windows: Windows, vectors: np.ndarray | None = None, trace: dict | None = None) -> np.ndarray:
-        vectors = self.word_vectors(windows) if vectors is None else vectors
-        p, words = self.parameters, windows.words
+    def logits(self, windows: Windows) -> np.ndarray:
+        """Toxicity of every window before the logistic function; a bounded number is in work at once."""
+        vectors = self.word_vectors(windows)
+        return np.concatenate([self._logits(windows.words[a:a + PART], vectors) for a in range(0, len(windows.words), PART)]
+                              or [np.zeros(0)])
+
+    def _logits(self, words: np.ndarray, vectors: np.ndarray, trace: dict | None = None) -> np.ndarray:
+        p = self.parameters
         kept = {way: [] if trace is not None else None for way in ("ahead", "back")}
         states = np.concatenate([self._run(way, vectors, words, kept[way]) for way in kept], axis=2)
         score = states @ p["attention"]
@@ -124,7 +130,7 @@ class GatedNetwork:
     def gradients(self, windows: Windows, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss."""
         p, n, trace = self.parameters, self.size, {}
-        error = ((_sigmoid(self.logits(windows, trace=trace)) - labels) / len(labels)).astype(np.float32)
+        error = ((_sigmoid(self._logits(windows.words, self.word_vectors(windows), trace)) - labels) / len(labels)).astype(np.float32)
         states, share, pooled, vectors = (trace[k] for k in ("states", "share", "pooled", "vectors"))
         found = {"out": error @ pooled, "bias": error.sum(keepdims=True)}
         d_pooled = error[:, None] * p["out"]

@@ -21,7 +21,7 @@ from surveylake.sources.tables import read_table
 
 THRESHOLD = 0.3
 SAMPLE = {1: 2000, 0: 6000}  # labelled documents to learn from, by label; a quarter as many calibrate
-SAMPLE_CHARS = 2048  # of each, from a place picked by hash
+SAMPLE_CHARS = 1024  # of each, from a place picked by hash
 MIN_TEXTS = 5  # a word of fewer sampled texts has no vector of its own
 SHARD_BYTES = 1 << 20
 
