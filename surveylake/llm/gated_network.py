@@ -186,5 +186,5 @@ def subset(windows: Windows, rows: np.ndarray) -> Windows:
     length = np.diff(windows.char_bounds)[used]
     bounds = np.concatenate([[0], np.cumsum(length)])
     at = np.arange(bounds[-1]) + np.repeat(windows.char_bounds[used] - bounds[:-1], length)
-    return Windows(words[:-1].reshape(len(rows), -1), windows.text_of[rows], windows.word_hash[used],
+    return Windows(words[:-1].reshape(len(rows), WINDOW), windows.text_of[rows], windows.word_hash[used],
                    windows.char_bucket[at], bounds)
