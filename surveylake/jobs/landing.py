@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveylake.operators import landing as reports
-from surveylake.operators.quality import declared_checks
+from surveylake.operators.quality import CheckTarget, declared_checks
 from surveylake.plans import snapshot
 from surveylake.session import fresh_name, fresh_path, use_utc
 from surveylake.sources import landing
-from surveylake.sources.tables import read_responses, read_table
+from surveylake.sources.tables import read_feed, read_responses, read_table
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def strict_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing CSV and zipped CSV under the fixed schema, as a new Parquet snapshot."""
-    return snapshot.lake_snapshot(_listing(spark, data_dir), fresh_path(spark, "lake"))
+    return snapshot.lake_snapshot(_listing(spark, data_dir), fresh_path(spark, "lake"), name=fresh_name("snapshot"))
 
 
 def raw_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,11 @@ def raw_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily end-to-end refresh; returns the published fact table."""
     listing = _listing(spark, data_dir)
-    names = {"raw": fresh_name("raw"), "staging": fresh_name("stg_mental_health"),
-             "fact": fresh_name("fct_mental_health_analysis")}
-    checks = [c for c in declared_checks(read_table(spark, data_dir, "declared_checks")) if c.model == "responses"]
-    result = snapshot.full_refresh(listing, fresh_path(spark, "lake"), names, checks=checks)
+    names = {k: fresh_name(k) for k in ("snapshot", "raw", "staging", "fact")}
+    result = snapshot.full_refresh(
+        listing, fresh_path(spark, "lake"), names, checks=declared_checks(read_table(spark, data_dir, "declared_checks")),
+        extra_targets={"response_feed": CheckTarget(read_feed(spark, data_dir))},
+        other_models=CheckTarget(read_table(spark, data_dir, "model_rows"), group_column="model"))
     return result.fact
 
 

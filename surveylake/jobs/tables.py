@@ -45,7 +45,7 @@ def partition_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw table, publish the staging view and store the fact table."""
     view, root = _load(spark, data_dir)
-    return build_models(spark, view, fresh_name("stg_mental_health"), fresh_name("fct_mental_health_analysis"),
+    return build_models(spark, view, fresh_name("staging"), fresh_name("fact"),
                         f"{root}-fact")
 
 

@@ -23,20 +23,21 @@ def feed_resent_files(feed: DataFrame) -> DataFrame:
     NULL), so the comparison is exact and distributed; only files that form a pair take part.
     """
     name = F.col("file_name")
-    is_resent = name.endswith(RESENT_SUFFIX)
-    base = F.when(is_resent, F.concat(F.expr(f"left(file_name, length(file_name) - {len(RESENT_SUFFIX)})"),
-                                      F.lit(".csv"))).otherwise(name)
+    base = F.concat(F.expr(f"left(file_name, length(file_name) - {len(RESENT_SUFFIX)})"), F.lit(".csv"))
     files = feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.min("arrived_at").alias("arrived_at"))
-    resent = files.where(F.col("file_name").endswith(RESENT_SUFFIX)).select(
+    resent = files.where(name.endswith(RESENT_SUFFIX)).select(
         F.col("file_name").alias("resent_name"), base.alias("original_name"),
         F.col("rows").alias("resent_rows"), F.col("arrived_at").alias("_resent_at"))
     original = files.select(F.col("file_name").alias("original_name"), F.col("rows").alias("original_rows"),
                             F.col("arrived_at").alias("_original_at"))
     pairs = resent.join(original, "original_name")
 
-    keys = pairs.select(F.col("original_name").alias("_base"), "resent_name")
-    tagged = (feed.withColumn("_base", base).join(keys, "_base")
-              .select("resent_name", is_resent.alias("_is_resent"), *RAW_COLUMNS))
+    # A file may be the resent one of one pair and the original of another.
+    sides = pairs.select("resent_name", F.explode(F.array(
+        F.struct(F.col("resent_name").alias("file_name"), F.lit(True).alias("_is_resent")),
+        F.struct(F.col("original_name").alias("file_name"), F.lit(False).alias("_is_resent")))).alias("_side"))
+    tagged = (feed.join(sides.select("resent_name", "_side.*"), "file_name")
+              .select("resent_name", "_is_resent", *RAW_COLUMNS))
     per_row = tagged.groupBy("resent_name", *RAW_COLUMNS).agg(
         F.count_if(F.col("_is_resent")).alias("_nr"), F.count_if(~F.col("_is_resent")).alias("_no"))
     same = per_row.groupBy("resent_name").agg(F.bool_and(F.col("_nr") == F.col("_no")).alias("same_rows"))

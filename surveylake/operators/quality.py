@@ -103,7 +103,7 @@ def _metrics_for_table(target: CheckTarget, checks: Sequence[DeclaredCheck]) ->
         spec = df.sparkSession.createDataFrame(
             [(c.model, c.column_name, c.check_name, c.accepted) for c in value_checks],
             "model string, column_name string, check_name string, accepted string").distinct()
-        joined = counts.join(spec, ["model", "column_name"])
+        joined = counts.join(F.broadcast(spec), ["model", "column_name"])  # a few declared checks
         violates = (F.when(F.col("check_name") == "unique", F.col("n") > 1)
                     .otherwise(~F.array_contains(F.split(F.col("accepted"), r"\|", -1), F.col("value"))))
         parts.append(joined.groupBy("model", "column_name", "check_name", "accepted")

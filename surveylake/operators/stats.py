@@ -21,8 +21,8 @@ def chi_square_association(df: DataFrame, target: str = "treatment", classes: Se
                            columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson chi-square of each answer column against ``target`` (restricted to ``classes``).
 
-    Cells are counted in one pass over all columns. The statistic uses
-    sum((o - e)^2 / e) = sum(o^2 / e) - n, which needs only the observed (non-zero) cells.
+    Cells are counted in one pass over all columns. Observed cells add (o - e)^2 / e and the empty ones
+    their e, which is n minus the e of the observed cells; all in floating point, so counts of any size fit.
     dof = (values - 1) * (target classes present - 1); with no rows the statistic is NULL.
     """
     cols = [c for c in (columns or STRING_COLUMNS) if c != target]
@@ -31,18 +31,23 @@ def chi_square_association(df: DataFrame, target: str = "treatment", classes: Se
     cells = (base.select(F.col(target).alias("_t"), pairs.alias("p"))
              .where(F.col("p.value").isNotNull())
              .groupBy("p.column_name", "p.value", "_t").agg(F.count(F.lit(1)).alias("o")))
+    return association_of_cells(cells, cols)
+
+
+def association_of_cells(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The statistics of counted cells: column_name, value, _t (target class) and o (rows)."""
     by_col = Window.partitionBy("column_name")
     cells = (cells
              .withColumn("row_total", F.sum("o").over(Window.partitionBy("column_name", "value")))
              .withColumn("col_total", F.sum("o").over(Window.partitionBy("column_name", "_t")))
              .withColumn("n", F.sum("o").over(by_col)))
-    expected = F.col("row_total") * F.col("col_total") / F.col("n")
+    expected = F.col("row_total").cast("double") * F.col("col_total") / F.col("n")
     stats = cells.groupBy("column_name").agg(
         F.first("n").alias("n"),
-        (F.sum(F.col("o").cast("double") * F.col("o") / expected) - F.first("n")).alias("statistic"),
+        (F.sum(F.pow(F.col("o") - expected, 2) / expected) + F.greatest(F.first("n") - F.sum(expected), F.lit(0.0))).alias("statistic"),
         ((F.count_distinct("value") - 1) * (F.count_distinct("_t") - 1)).cast("bigint").alias("dof"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = cells.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(stats, "column_name", "left")
     return out.select(
         "column_name",
@@ -59,22 +64,17 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
         seconds_between(F.col("arrived_at"), F.col("Timestamp")).alias("delay"))
 
 
-def lateness_quantiles(feed: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-                       partitions: int | None = None) -> DataFrame:
+def lateness_quantiles(feed: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact delay percentiles per country: the smallest delay d with at least q * n delays <= d.
 
-    Delays are first counted per (country, delay) with a map-side combine. The distinct pairs
-    are then range-partitioned by (country, delay), so a country with very many distinct
-    delays is spread over several tasks (equal keys stay together). Each task keeps running
-    counts per (task, country); the few per-task totals give each task's offset within its
+    Delays are first counted per (country, delay) with a map-side combine. Running counts are
+    then kept per country and hour of delay, so a country with very many distinct delays is
+    spread over several tasks. The few totals per hour give each hour's offset within its
     country, and offset + running count is a delay's global cumulative count. The percentile is
     the first delay whose cumulative count reaches ceil(q * n).
     """
-    spark = feed.sparkSession
-    parts = partitions or max(spark.sparkContext.defaultParallelism,
-                              int(spark.conf.get("spark.sql.shuffle.partitions")))
     counted = arrival_delays(feed).groupBy("country", "delay").agg(F.count(F.lit(1)).alias("k"))
-    ranged = counted.repartitionByRange(parts, "country", "delay").withColumn("part", F.spark_partition_id())
+    ranged = counted.withColumn("part", F.floor(F.col("delay") / 3600))
     running = Window.partitionBy("part", "country").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("local_cum", F.sum("k").over(running))
     totals = local.groupBy("country", "part").agg(F.sum("k").alias("part_rows"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import landing as reports
 from surveylake.operators.quality import CheckTarget, DeclaredCheck, run_declared_checks
-from surveylake.plans.models import build_models
+from surveylake.plans.models import build_models, publish_staging
 from surveylake.plans.tables import load_raw_table, materialize_table, publish_view, quote
 from surveylake.schema import RAW_COLUMNS, RAW_SCHEMA
 from surveylake.session import use_utc
@@ -35,16 +35,20 @@ def write_snapshot(rows: DataFrame, uri: str) -> DataFrame:
 
 
 def lake_snapshot(listing: DataFrame, lake_root: str, run_id: str | None = None,
-                  incoming: str = landing.INCOMING) -> DataFrame:
+                  incoming: str = landing.INCOMING, name: str | None = None) -> DataFrame:
     """Read every landing CSV and zipped CSV under the fixed schema into a new snapshot version.
 
     Raises FileNotFoundError when there is no CSV input. The snapshot of run ``run_id`` is
     ``<lake_root>/snapshot/run=<run_id>``; writing the same run again replaces it whole.
+    With ``name``, the catalog view of that name moves to the new version once it is complete, so
+    it always holds one run's rows, and a failed run leaves the previous ones.
     """
     use_utc(listing.sparkSession)
     landing.require_inputs(listing, incoming)
     run_id = run_id or new_run_id()
-    return write_snapshot(landing.read_survey_csv(listing, incoming), f"{lake_root.rstrip('/')}/snapshot/run={run_id}")
+    uri = f"{lake_root.rstrip('/')}/snapshot/run={run_id}"
+    rows = write_snapshot(landing.read_survey_csv(listing, incoming), uri)
+    return publish_view(listing.sparkSession, name, f"SELECT * FROM parquet.`{uri}`") if name else rows
 
 
 @dataclass
@@ -72,7 +76,7 @@ def strict_csv_load(listing: DataFrame, lake_root: str, run_id: str | None = Non
     clean = landing.bind_raw(stored.where(F.col("reason").isNull()).select("record_number", "fields"))
     snapshot = write_snapshot(clean, f"{root}/snapshot")
     quarantine = stored.where(F.col("reason").isNotNull()).select("file_name", "record_number", "reason")
-    return StrictLoad(snapshot, materialize_table(quarantine, "quarantine", f"{root}/quarantine"))
+    return StrictLoad(snapshot, materialize_table(quarantine, f"quarantine_{run_id}", f"{root}/quarantine"))
 
 
 def raw_table_refresh(listing: DataFrame, lake_root: str, raw_name: str, run_id: str | None = None,
@@ -95,28 +99,34 @@ class RefreshResult:
 
 def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
                  checks: list[DeclaredCheck] | None = None, extra_targets: dict[str, CheckTarget] | None = None,
-                 run_id: str | None = None, incoming: str = landing.INCOMING) -> RefreshResult:
+                 other_models: CheckTarget | None = None, run_id: str | None = None,
+                 incoming: str = landing.INCOMING) -> RefreshResult:
     """Daily end-to-end refresh: snapshot, raw table, staging view, fact table, checks.
 
-    ``names`` maps ``raw``, ``staging`` and ``fact`` to catalog names. The fact table of run
-    ``run_id`` is stored as ``<fact>__<run_id>`` at ``<lake_root>/fact/run=<run_id>`` and
-    published under ``<fact>`` once complete. The declared checks run against the new raw
-    view and fact table (and any ``extra_targets``); their report is stored as the table
-    ``<fact>_checks``.
+    ``names`` maps ``raw``, ``staging`` and ``fact`` (and ``snapshot``, if it is wanted) to catalog
+    names. Everything is first built under names of its own, ``<name>__<run_id>``: the snapshot, the
+    raw table, the fact table and the report of the declared checks, which run against the new raw
+    and fact tables, ``extra_targets`` and, for any other model, ``other_models``. Only then do the
+    published names move, so a run that stops before leaves all of them at the previous version.
     """
     spark = listing.sparkSession
     run_id = run_id or new_run_id()
-    raw = raw_table_refresh(listing, lake_root, names["raw"], run_id, incoming)
-    stored = f"{names['fact']}__{run_id}"
-    build_models(spark, names["raw"], names["staging"], stored, f"{lake_root.rstrip('/')}/fact/run={run_id}")
-    fact = publish_view(spark, names["fact"], f"SELECT * FROM {quote(stored)}")
+    root = lake_root.rstrip("/")
+    version = {k: f"{name}__{run_id}" for k, name in names.items()}
+    new_rows = lake_snapshot(listing, root, run_id, incoming)
+    raw = load_raw_table(new_rows, f"{version['raw']}_new", f"{root}/raw", run_id)
+    fact = build_models(spark, f"{version['raw']}_new", version["staging"], version["fact"], f"{root}/fact/run={run_id}")
     report = None
     if checks:
         targets = {"responses": CheckTarget(raw.select(*RAW_COLUMNS)), names["fact"]: CheckTarget(fact)}
         targets.update(extra_targets or {})
-        report = materialize_table(run_declared_checks(checks, targets, default=None), f"{names['fact']}_checks",
-                                   f"{lake_root.rstrip('/')}/checks/run={run_id}")
-    return RefreshResult(fact, report)
+        report = materialize_table(run_declared_checks(checks, targets, default=other_models), f"{names['fact']}_checks",
+                                   f"{root}/checks/run={run_id}")
+    if "snapshot" in names:
+        publish_view(spark, names["snapshot"], f"SELECT * FROM parquet.`{root}/snapshot/run={run_id}`")
+    publish_view(spark, names["raw"], f"SELECT * FROM {quote(version['raw'] + '_new')}")
+    publish_staging(spark, names["raw"], names["staging"])
+    return RefreshResult(publish_view(spark, names["fact"], f"SELECT * FROM {quote(version['fact'])}"), report)
 
 
 def refresh_day_diff(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:

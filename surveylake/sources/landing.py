@@ -31,13 +31,15 @@ from surveylake.session import use_utc
 
 INCOMING = "landing/incoming"
 
-# One CSV record: unquoted runs and complete quoted sections (which may hold line breaks and
-# doubled quotes), up to the next line break outside quotes. Written "unrolled" with possessive
-# quantifiers so matching never backtracks and the loop count is the number of quoted fields.
-RECORD_PATTERN = r'([^"\n]*+(?:"[^"]*+(?:""[^"]*+)*+"[^"\n]*+)*+)\n?'
+# One CSV record: up to the next line break outside quoted fields. A quote opens a field only at
+# its beginning, so a stray quote inside a text (5" tall) is text. Quoted fields may hold line breaks
+# and doubled quotes. Possessive quantifiers keep matching from backtracking; the loop runs once per
+# quoted field.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+RECORD_PATTERN = rf'((?:{_QUOTED})?+[^,\n]*+(?:,++(?:{_QUOTED})?+[^,\n]*+)*+)\n?'
 # One field of a record: a comma, then a quoted field or a run without commas. A comma is
 # put in front of each record, so every field (the empty first one too) has one.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = rf',((?:{_QUOTED})?+[^,]*+)'
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 MEMBER_SCHEMA = "archive_path string, member_name string, uncompressed_bytes bigint, is_csv boolean, content binary"
@@ -175,11 +177,15 @@ def split_records(files: DataFrame) -> DataFrame:
     """
     header = header_fields(files)
     raw_names = F.array(*[F.lit(c) for c in RAW_COLUMNS])
+    # The per-file figures come first: computed beside the explode, they would make every record's row
+    # carry the whole file.
     per_file = files.select(
         "source_path", "file_name",
         F.size("records").alias("file_records"),
         F.size(header).alias("header_width"),
-        F.coalesce(header == raw_names, F.lit(False)).alias("header_ok"),
+        F.coalesce(header == raw_names, F.lit(False)).alias("header_ok"), "records")
+    per_file = per_file.select(
+        "source_path", "file_name", "file_records", "header_width", "header_ok",
         F.posexplode_outer("records").alias("record_number", "record"))
     return per_file.select("source_path", "file_name", "file_records", "header_width", "header_ok",
                            F.col("record_number").cast("bigint"),
