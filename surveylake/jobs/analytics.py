@@ -34,6 +34,11 @@ def treatment_gap_by_country_gender(spark: SparkSession, data_dir: str) -> DataF
     return indicators.treatment_gap(read_responses(spark, data_dir), ["Country", "Gender"], ["country", "gender"])
 
 
+def treatment_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatment gap per country with a 95% interval, so small countries are not over-read."""
+    return indicators.treatment_gap_confidence(read_responses(spark, data_dir))
+
+
 def family_history_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: treatment rate with and without family history, and the difference."""
     return indicators.family_history_lift(read_responses(spark, data_dir))
@@ -366,3 +371,17 @@ SELECT names.column_name, coalesce(t.n, 0)::BIGINT AS n, s.statistic,
        coalesce((t.nv - 1) * (t.nt - 1), 0)::BIGINT AS dof
 FROM names LEFT JOIN tot t USING (column_name) LEFT JOIN stat s USING (column_name)
 """
+
+TREATMENT_GAP_CONFIDENCE_SQL = """
+WITH gap AS (
+  SELECT Country AS country, count(*) FILTER (Growing_Stress = 'Yes') AS stressed,
+         count(*) FILTER (Growing_Stress = 'Yes' AND treatment = 'No') AS untreated
+  FROM responses GROUP BY 1),
+share AS (SELECT *, untreated / nullif(stressed, 0)::DOUBLE AS p, nullif(stressed, 0)::DOUBLE AS n FROM gap)
+SELECT country, stressed, untreated, p AS gap_rate,
+       CASE WHEN n IS NULL THEN NULL WHEN untreated = 0 THEN 0
+            ELSE (p + 3.8416 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 3.8416 / (4 * n * n))) / (1 + 3.8416 / n) END AS gap_low,
+       CASE WHEN n IS NULL THEN NULL WHEN untreated = stressed THEN 1
+            ELSE (p + 3.8416 / (2 * n) + 1.96 * sqrt(p * (1 - p) / n + 3.8416 / (4 * n * n))) / (1 + 3.8416 / n) END AS gap_high
+FROM share
+"""

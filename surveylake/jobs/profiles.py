@@ -64,6 +64,11 @@ def combined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.combined_responses(read_responses(spark, data_dir), read_feed(spark, data_dir))
 
 
+def late_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day partitions that miss feed rows which arrived after their last load."""
+    return feed.late_feed_reconciliation(read_feed(spark, data_dir), read_table(spark, data_dir, "partition_loads"))
+
+
 def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files delivered twice, and whether the second delivery repeats the first."""
     return feed.feed_resent_files(read_feed(spark, data_dir))
@@ -158,3 +163,11 @@ SELECT country, count(*) AS n,
        quantile_disc(delay, 0.5) AS p50, quantile_disc(delay, 0.9) AS p90, quantile_disc(delay, 0.99) AS p99
 FROM d GROUP BY country
 """
+
+LATE_FEED_RECONCILIATION_SQL = """
+WITH last AS (SELECT event_date AS day, max(loaded_at) AS last_loaded_at FROM partition_loads GROUP BY 1),
+feed AS (SELECT CAST(("Timestamp" AT TIME ZONE 'UTC') AS DATE) AS event_date, arrived_at, file_name FROM response_feed)
+SELECT event_date, last_loaded_at, count(*) AS late_rows, count(DISTINCT file_name) AS late_files
+FROM feed LEFT JOIN last ON event_date IS NOT DISTINCT FROM day
+WHERE last_loaded_at IS NULL OR arrived_at > last_loaded_at GROUP BY 1, 2
+"""

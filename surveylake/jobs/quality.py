@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import models, quality
 from surveylake.plans.tables import materialize_table
-from surveylake.sources.tables import read_table
+from surveylake.sources.tables import read_responses, read_table
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,18 @@ def second_model_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(models.filter_equals(first, "id", 1), "second_model")
 
 
+def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the first starter model, build the second from it, and check both for unique, non-NULL ids."""
+    first = materialize_table(models.model_rows_of(read_table(spark, data_dir, "model_rows"), "first_model"), "first_model")
+    second = materialize_table(models.filter_equals(first, "id", 1), "second_model")
+    return quality.id_checks({"first_model": first, "second_model": second})
+
+
+def answer_mapping_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey with answers in the spelling that a data steward confirmed."""
+    return models.apply_answer_mappings(read_responses(spark, data_dir), read_table(spark, data_dir, "answer_mappings"))
+
+
 def _targets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"responses": read_table(spark, data_dir, "responses"),
             "response_feed": read_table(spark, data_dir, "response_feed")}
@@ -109,3 +121,16 @@ f AS (
   GROUP BY c.check_id, c.model, c.column_name, c.check_name, c.accepted)
 SELECT *, failures = 0 AS passed FROM f
 """
+
+STARTER_MODELS_BUILD_SQL = """
+WITH models AS (
+  SELECT 'first_model' AS model, id FROM model_rows WHERE model = 'first_model'
+  UNION ALL SELECT 'second_model', id FROM model_rows WHERE model = 'first_model' AND id = 1),
+counts AS (SELECT model, id, count(*) AS n FROM models GROUP BY 1, 2),
+found AS (
+  SELECT m.model, coalesce(sum(n), 0)::BIGINT AS row_count, count(*) FILTER (n > 1 AND id IS NOT NULL) AS repeated,
+         coalesce(sum(n) FILTER (id IS NULL AND n IS NOT NULL), 0)::BIGINT AS missing
+  FROM (VALUES ('first_model'), ('second_model')) m(model) LEFT JOIN counts c ON m.model = c.model GROUP BY 1)
+SELECT model, 'unique' AS check_name, row_count, repeated AS failures, repeated = 0 AS passed FROM found
+UNION ALL SELECT model, 'not_null', row_count, missing, missing = 0 FROM found
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.functions.timestamps import utc_date
 from surveylake.schema import RAW_COLUMNS
 
 RESENT_SUFFIX = "-resent.csv"
@@ -50,6 +51,20 @@ def feed_resent_files(feed: DataFrame) -> DataFrame:
     )
 
 
+def late_feed_reconciliation(feed: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per day partition: feed rows and files that arrived after its last successful load.
+
+    A partition that was never loaded, or only by loads that failed, misses all its feed rows. The
+    loads are reduced to one row per day before the join.
+    """
+    last = loads.groupBy(F.col("event_date").alias("_day")).agg(F.max("loaded_at").alias("last_loaded_at"))
+    rows = feed.select(utc_date(F.col("Timestamp")).alias("event_date"), "arrived_at", "file_name")
+    joined = rows.join(last, F.col("event_date").eqNullSafe(F.col("_day")), "left")
+    late = joined.where(F.col("last_loaded_at").isNull() | (F.col("arrived_at") > F.col("last_loaded_at")))
+    return late.groupBy("event_date", "last_loaded_at").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.count_distinct("file_name").alias("late_files"))
+
+
 def feed_without_resent(feed: DataFrame) -> DataFrame:
     """The feed without the rows of resent files that repeat their original exactly.
 

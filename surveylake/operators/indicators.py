@@ -60,6 +60,21 @@ def treatment_gap(df: DataFrame, dims: Sequence[str] = ("Occupation",),
     return out.withColumn("gap_rate", ratio(F.col("untreated"), F.col("stressed")))
 
 
+def treatment_gap_confidence(df: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per country: stressed respondents, those of them without treatment, their share, and the
+    bounds of its Wilson score interval (NULL when nobody is stressed)."""
+    gap = df.groupBy(F.col("Country").alias("country")).agg(*gap_counts())
+    n, k = F.col("stressed").cast("double"), F.col("untreated")
+    p = ratio(k, F.col("stressed"))
+    middle = p + z * z / (2 * n)
+    reach = z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    some = F.col("stressed") > 0
+    low, high = (middle - reach) / (1 + z * z / n), (middle + reach) / (1 + z * z / n)
+    return gap.select("country", "stressed", "untreated", p.alias("gap_rate"),
+                      F.when(some, F.when(k == 0, 0.0).otherwise(low)).alias("gap_low"),
+                      F.when(some, F.when(k == F.col("stressed"), 1.0).otherwise(high)).alias("gap_high"))
+
+
 def family_history_lift(df: DataFrame) -> DataFrame:
     """Per country: treatment rate with and without a family history, and the difference."""
     with_h = answer_is("family_history", "Yes")

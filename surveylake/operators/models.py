@@ -6,9 +6,11 @@ Catalyst folds staging and fact into one projection over the raw scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.schema import STRING_COLUMNS
+
 from surveylake.schema import FACT_RENAMES, RAW_COLUMNS
 
 
@@ -43,3 +45,24 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.union(f)
     return out
+
+
+def apply_answer_mappings(df: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Answers in the spelling that a data steward confirmed.
+
+    ``mappings`` lists, by ``column_name``, which ``variant`` becomes which ``canonical`` (NULL: no
+    answer); the highest ``mapping_id`` counts when a variant is listed again. The confirmed spellings
+    are configuration, so they become part of the plan, and the rows are neither joined nor shuffled.
+    """
+    decided: dict[str, dict[str, str | None]] = {}
+    for row in mappings.select("mapping_id", "column_name", "variant", "canonical").orderBy("mapping_id").collect():
+        decided.setdefault(row.column_name, {})[row.variant] = row.canonical
+
+    def mapped(name: str) -> Column:
+        pairs = decided.get(name)
+        if name not in STRING_COLUMNS or not pairs:
+            return F.col(name)
+        table = F.create_map(*(F.lit(x).cast("string") for pair in pairs.items() for x in pair))
+        return F.when(F.col(name).isin(list(pairs)), table[F.col(name)]).otherwise(F.col(name)).alias(name)
+
+    return df.select(*(mapped(c) for c in df.columns))

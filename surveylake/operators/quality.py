@@ -174,3 +174,21 @@ def accepted_value_violations(checks: Sequence[DeclaredCheck], targets: Mapping[
     if out is None:
         return spark.createDataFrame([], "check_id bigint, value string, n_records bigint")
     return out
+
+
+def id_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``unique`` and ``not_null`` on the id of each table: rows, failures (repeated ids, rows without
+    one) and whether it passed. One aggregation per table; an empty table passes."""
+    reports = []
+    for name, table in tables.items():
+        per_id = table.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        totals = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                            F.count_if((F.col("n") > 1) & F.col("id").isNotNull()).alias("repeated"),
+                            F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("missing"))
+        checks = F.inline(F.array(F.struct(F.lit("unique").alias("check_name"), F.col("repeated").alias("failures")),
+                                  F.struct(F.lit("not_null").alias("check_name"), F.col("missing").alias("failures"))))
+        reports.append(totals.select(F.lit(name).alias("model"), "row_count", checks))
+    out = reports[0]
+    for report in reports[1:]:
+        out = out.unionByName(report)
+    return out.select("model", "check_name", "row_count", "failures", (F.col("failures") == 0).alias("passed"))

@@ -104,18 +104,18 @@ def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
     """Daily end-to-end refresh: snapshot, raw table, staging view, fact table, checks.
 
     ``names`` maps ``raw``, ``staging`` and ``fact`` (and ``snapshot``, if it is wanted) to catalog
-    names. Everything is first built under names of its own, ``<name>__<run_id>``: the snapshot, the
-    raw table, the fact table and the report of the declared checks, which run against the new raw
+    names. Everything is first built under names of its own (``<name>_next``): the snapshot, the raw
+    table, the fact table and the report of the declared checks, which run against the new raw
     and fact tables, ``extra_targets`` and, for any other model, ``other_models``. Only then do the
     published names move, so a run that stops before leaves all of them at the previous version.
     """
     spark = listing.sparkSession
     run_id = run_id or new_run_id()
     root = lake_root.rstrip("/")
-    version = {k: f"{name}__{run_id}" for k, name in names.items()}
-    new_rows = lake_snapshot(listing, root, run_id, incoming)
-    raw = load_raw_table(new_rows, f"{version['raw']}_new", f"{root}/raw", run_id)
-    fact = build_models(spark, f"{version['raw']}_new", version["staging"], version["fact"], f"{root}/fact/run={run_id}")
+    coming = {k: f"{name}_next" for k, name in names.items()}
+    stored_fact = f"{names['fact']}__{run_id}"
+    raw = load_raw_table(lake_snapshot(listing, root, run_id, incoming), coming["raw"], f"{root}/raw", run_id)
+    fact = build_models(spark, coming["raw"], coming["staging"], stored_fact, f"{root}/fact/run={run_id}")
     report = None
     if checks:
         targets = {"responses": CheckTarget(raw.select(*RAW_COLUMNS)), names["fact"]: CheckTarget(fact)}
@@ -124,9 +124,9 @@ def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
                                    f"{root}/checks/run={run_id}")
     if "snapshot" in names:
         publish_view(spark, names["snapshot"], f"SELECT * FROM parquet.`{root}/snapshot/run={run_id}`")
-    publish_view(spark, names["raw"], f"SELECT * FROM {quote(version['raw'] + '_new')}")
+    publish_view(spark, names["raw"], f"SELECT * FROM {quote(f"{coming['raw']}__{run_id}")}")
     publish_staging(spark, names["raw"], names["staging"])
-    return RefreshResult(publish_view(spark, names["fact"], f"SELECT * FROM {quote(version['fact'])}"), report)
+    return RefreshResult(publish_view(spark, names["fact"], f"SELECT * FROM {quote(stored_fact)}"), report)
 
 
 def refresh_day_diff(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("responses", "response_feed", "landing_files", "model_rows", "declared_checks")
+TABLES = ("responses", "response_feed", "landing_files", "model_rows", "declared_checks", "partition_loads", "answer_mappings")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

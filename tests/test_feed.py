@@ -14,6 +14,16 @@ def _row(name, arrived, country, stress=None):
     return (name, arrived, dt.datetime(2025, 3, 1, 8), "Male", country) + (None,) * 5 + (stress,) + (None,) * 8
 
 
+def test_chain_of_resent_files(spark):
+    # Made-up uploads: b repeats all three deliveries exactly; c changes in the last one.
+    rows = [_row(f"{name}{'-resent' * k}.csv", T0 + dt.timedelta(hours=k), "Peru", "No" if (name, k) == ("c", 2) else "Yes")
+            for name in "bc" for k in range(3)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    same = {r.resent_name: r.same_rows for r in feed_resent_files(feed).collect()}
+    assert same == {"b-resent.csv": True, "b-resent-resent.csv": True, "c-resent.csv": True, "c-resent-resent.csv": False}
+    assert sorted(r.file_name for r in feed_without_resent(feed).collect()) == ["b.csv", "c-resent-resent.csv", "c.csv"]
+
+
 def test_resent_pairs_and_removal(spark):
     # Made-up uploads: one exact resend, one resend with a changed row, one orphan resend.
     rows = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from surveylake.operators import quality
-from surveylake.operators.models import filter_equals, filter_not_null, model_rows_of, union_all
+from surveylake.operators.models import apply_answer_mappings, filter_equals, filter_not_null, model_rows_of, union_all
 
 
 @pytest.fixture
@@ -59,3 +59,13 @@ def test_missing_column_fails(spark):
     checks = _checks(("t", "nope", "not_null", None))
     with pytest.raises(ValueError):
         quality.run_declared_checks(checks, {"t": quality.CheckTarget(df)})
+
+
+def test_confirmed_spellings(spark):
+    # Made-up decisions: a correction, a removal, a chain that must not be followed, an unknown column.
+    decisions = [(1, "treatment", "yes", "No"), (2, "treatment", "yes", "Yes"), (3, "treatment", "NA", None),
+                 (4, "Gender", "m", "Male"), (5, "Gender", "Male", "X"), (6, "other", "a", "b")]
+    mappings = spark.createDataFrame(decisions, "mapping_id long, column_name string, variant string, canonical string")
+    rows = spark.createDataFrame([("yes", "m"), ("NA", "yes"), (None, None), ("Yes ", "Male")], "treatment string, Gender string")
+    assert [tuple(r) for r in apply_answer_mappings(rows, mappings).collect()] == [
+        ("Yes", "Male"), (None, "yes"), (None, None), ("Yes ", "X")]

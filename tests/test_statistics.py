@@ -177,3 +177,13 @@ def test_frequent_sets_fallback_agrees(spark, sf0001):
     growth = {tuple(r.items): r.support_count
               for r in learn_ops.frequent_answer_sets(df, 0.3, max_candidates=1).collect()}
     assert masks == growth and len(masks) > 16
+
+
+def test_association_of_ten_billion_rows(spark):
+    # A 2 x 2 table with equal margins: chi-square = n * (difference of shares)^2.
+    big = 10_000_000_000
+    cells = [("a", v, t, int(big * share)) for v, t, share in
+             [("x", "Yes", 0.3), ("x", "No", 0.2), ("y", "Yes", 0.2), ("y", "No", 0.3)]]
+    row = stats.association_of_cells(spark.createDataFrame(cells, "column_name string, value string, _t string, o long"), ["a"]).first()
+    assert (row.n, row.dof) == (big, 1)
+    assert abs(row.statistic / (0.04 * big) - 1) < 1e-9
