@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.functions.answers import gap_counts
-from surveylake.functions.timestamps import seconds_between, utc_date
-from surveylake.schema import EVENT_DATE, FEED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from surveylake.functions.timestamps import parse_load_timestamp, seconds_between, utc_date
+from surveylake.schema import EVENT_DATE, FEED_SCHEMA, RAW_COLUMNS
 from surveylake.session import session_settings, use_utc
 
 
@@ -34,17 +34,20 @@ def read_feed_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int
     """The inbox as a stream of feed rows (file_name, arrived_at and the 17 survey columns).
 
     Parquet inbox files carry file_name and arrived_at themselves. For CSV uploads
-    (``file_format="csv"``) they are taken from each file's path and modification time.
+    (``file_format="csv"``) they are taken from each file's path and modification time, and the
+    Timestamp follows the rule of the load (other text becomes NULL and the row is kept).
     """
     use_utc(spark)
     reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_format == "csv":
-        rows = reader.schema(RAW_SCHEMA).option("header", "true").option("escape", '"') \
-            .option("multiLine", "true").csv(inbox)
-        return rows.select(F.col("_metadata.file_path").alias("file_name"),
-                           F.col("_metadata.file_modification_time").alias("arrived_at"), *RAW_COLUMNS)
+        texts = ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
+        rows = reader.schema(texts).option("header", "true").option("escape", '"') \
+            .option("multiLine", "true").option("enforceSchema", "true").csv(inbox)
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return rows.select(path.alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+                           parse_load_timestamp(F.col("Timestamp")).alias("Timestamp"), *RAW_COLUMNS[1:])
     # Columns the inbox layout adds (such as a day folder's partition value) are dropped.
     return reader.schema(FEED_SCHEMA).format(file_format).load(inbox).select(*FEED_SCHEMA.fieldNames())
 

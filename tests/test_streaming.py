@@ -103,3 +103,18 @@ def test_other_streams_equal_batch(spark, scratch):
     assert _sorted(stats) == _sorted(streams.file_stats(batch))
     late_rows = {r.arrival_date: r.late_rows for r in late.collect()}
     assert late_rows[dt.date(2025, 3, 2)] == 1
+
+
+def test_csv_uploads_follow_the_load_rules(spark, tmp_path):
+    # Made-up upload: a quoted line break, a date that the load does not read, an empty field.
+    lines = ["Timestamp,Gender,Country,Occupation" + "," * 13, '2025-03-01T10:00:00Z,Male,"Pe\nru",' + "," * 13,
+             "2025-03-01,Female,Chile," + "," * 13]
+    (tmp_path / "in box").mkdir()
+    (tmp_path / "in box" / "upload a+1.csv").write_text("\n".join(lines) + "\n")
+    rows = streams.read_feed_stream(spark, str(tmp_path / "in box"), file_format="csv")
+    query = rows.writeStream.format("memory").queryName("csv_uploads").trigger(availableNow=True).start()
+    query.awaitTermination()
+    found = {r.Country: r for r in spark.table("csv_uploads").collect()}
+    assert set(found) == {"Pe\nru", "Chile"}
+    assert found["Chile"].Timestamp is None and found["Pe\nru"].Timestamp == dt.datetime(2025, 3, 1, 10)
+    assert found["Chile"].file_name.endswith("/in box/upload a+1.csv") and found["Chile"].Occupation is None
