@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveylake.operators import feed, models, profile, stats
-from surveylake.sources.tables import read_feed, read_responses, read_table
+from surveylake.sources.tables import read_feed, read_responses, read_table, table_path
 
 STORED_TABLES = ("responses", "response_feed", "landing_files", "model_rows", "declared_checks")
 
@@ -56,7 +56,7 @@ def null_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot's schema against the declared survey schema."""
-    return profile.snapshot_schema_check(read_table(spark, data_dir, "responses"))
+    return profile.snapshot_schema_check(spark, table_path(data_dir, "responses"))
 
 
 def combined_responses(spark: SparkSession, data_dir: str) -> DataFrame:

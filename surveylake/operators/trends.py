@@ -69,7 +69,11 @@ def rolling_stress_share(df: DataFrame, first_day: dt.date, last_day: dt.date, d
     Each daily total is spread to the ``days`` dates whose window contains it, which turns the
     range condition into an equi-aggregation; dates without rows still get a row.
     """
-    daily = (_dated(df).groupBy(utc_date(F.col(_TS)).alias("day"))
+    # A condition on the stored column, so that the scan skips what no window holds.
+    begin = dt.datetime.combine(first_day - dt.timedelta(days=days - 1), dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    in_reach = df.where((F.col(_TS) >= F.lit(begin)) & (F.col(_TS) < F.lit(end)))
+    daily = (in_reach.groupBy(utc_date(F.col(_TS)).alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), count_when(answer_is("Growing_Stress", "Yes")).alias("s")))
     spread = daily.select(F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("event_date"),
                           "n", "s")
