@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.phrase_index import PhraseIndex
+from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, cut_words, text_bytes
 from surveylake.sources.tables import read_table
 
@@ -141,7 +142,7 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", keep: l
                          F.array().cast("array<string>").alias("items"))
     for k in range(n_blocks):
         block = source.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).collect()
-        passages = spark.sparkContext.broadcast(Passages([r.id for r in block], [r.text for r in block], window))
+        passages = Shared(spark, Passages([r.id for r in block], [r.text for r in block], window))
         last = k == n_blocks - 1
         frame = frame.mapInArrow(_searcher(passages, last), f"row {row_type}, " + "text string, " * (not last) +
                                  "n_words long, n_hit long, word_spans array<int>, spans array<int>, items array<string>")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from surveylake.llm.words import _byte_classes, cut_words
+from surveylake.llm.words import byte_classes, cut_words
 
 WINDOW = 32
 STRIDE = 16
@@ -35,7 +35,7 @@ def cut_windows(texts: pa.Array) -> Windows:
     ends = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.string()), "\n", "")
     words = cut_words(ends)
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    low = np.concatenate([[0], _byte_classes()[words.data], [0]]).astype(np.uint32)
+    low = np.concatenate([[0], byte_classes()[words.data], [0]]).astype(np.uint32)
     gram = (low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(2654435761) >> np.uint32(32 - _CHAR_BITS)
     length = words.end[first] - words.start[first]
     bounds = np.concatenate([[0], np.cumsum(length)])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, code_points, text_bytes
 from surveylake.sources.tables import read_table
 
@@ -148,7 +149,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | N
 
     A text that is null or has no letter gets ``und`` and 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, cut_words, mix
 from surveylake.session import fresh_path
 from surveylake.sources.tables import read_table
@@ -198,8 +199,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"),
                          docs[f"`{text}`"].alias("text"))
     frequencies = run_frequencies(source)
-    weights = spark.sparkContext.broadcast(frequencies)
-    sampler = spark.sparkContext.broadcast(Sampler(frequencies))
+    weights = Shared(spark, frequencies)
+    sampler = Shared(spark, Sampler(frequencies))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

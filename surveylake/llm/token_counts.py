@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, code_points, hash_spans, text_bytes
 from surveylake.sources.tables import read_table
 
@@ -240,7 +241,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, keep: list[str] | None =
     """Size of every document: ``row`` (a struct of the columns ``keep``, all by default),
     ``n_bytes`` in UTF-8 and ``n_tokens``. A null text has neither.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_file))
+    counter = Shared(docs.sparkSession, TokenCounter(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

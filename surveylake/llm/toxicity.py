@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.gated_network import GatedNetwork, cut_windows, subset
+from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks
 from surveylake.sources.tables import read_table
 
@@ -101,7 +102,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     rows = sorted(sample.filter("not calibrates").select(
         "chance", "label", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text")).collect())
     net = train_network([r.text for r in rows], np.array([r.label for r in rows], int))
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = Shared(docs.sparkSession, net)
 
     def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
 
     A null or empty text is scored as one window without words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _byte_classes() -> np.ndarray:
+def byte_classes() -> np.ndarray:
     """Lower-cased value of each byte that belongs to a word, 0 for the others."""
     table = np.arange(256, dtype=np.uint8)
     table[:48] = 0
@@ -87,7 +87,7 @@ def hash_spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def cut_words(texts: pa.Array) -> Words:
     """All words of ``texts``."""
     data, offsets = text_bytes(texts)
-    lowered = _byte_classes()[data]
+    lowered = byte_classes()[data]
     inside = np.zeros(len(data) + 1, bool)
     np.not_equal(lowered, 0, out=inside[:-1])
     first = inside[:-1].copy()
