@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from surveylake.llm.phrase_index import PhraseIndex
 from surveylake.llm.shared import Shared
-from surveylake.llm.words import blocks, cut_words, text_bytes
+from surveylake.llm.words import blocks, cut_words
 from surveylake.sources.tables import read_table
 
 WINDOW = 10
