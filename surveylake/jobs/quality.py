@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surveylake.operators import models, quality
 from surveylake.plans.tables import materialize_table
@@ -64,8 +63,6 @@ def declared_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.run_declared_checks(checks, targets, default=starter)
 
 
-
-
 # DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 CHECK_UNIQUE_SQL = """
