@@ -1,37 +1,40 @@
-"""Group near-duplicate documents: consistent weighted sampling, bands, then exact verification.
+"""Group near-duplicate documents: an exact join on rare runs of words, then verification.
 
 A document is the set of its runs of five words, each weighted by how often it occurs there times its
 inverse document frequency. Frequencies come from one sketch of counters over all documents; its error
 is a small share of the documents, and runs below that share all have the highest weight.
 
-Every text draws samples such that two texts agree on a sample with the probability of their weighted
-Jaccard similarity. Texts that agree on all samples of a band share a bucket and are compared with its
-hubs, never all with all: first with hubs picked by hash, then with the text that has most links so
-far, which is the original when a bucket holds copies edited in different places. Links are verified
-on the runs themselves. Groups are the connected texts.
+All documents order their runs alike, common ones last. Two texts that are alike enough share a run
+among the first of both: were the first run that they share any later, what follows it would be too
+little. So texts meet where they share one of these, and no pair is lost. A passage that many documents
+hold is made of common runs, which come first only in texts that hold little else.
+
+Texts that share a run are first compared with one of them, then with the one that has most links,
+which connects most copies of one original. After that, every two texts that may be alike and are not
+yet connected are compared. Links are verified on the runs themselves. Groups are the connected texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, cut_words, mix
-from surveylake.session import fresh_path
+from surveylake.session import fresh_path, session_settings
 from surveylake.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 5
 SHARD_BYTES = 1 << 20
 _COUNTER_BITS = 18
 _COMMON = 0.01  # the smallest document frequency that the sketch tells apart
-_TABLE_BITS = 16
+_ROUNDING = 1e-4  # bounds are this much wider, relative to the whole, than exact numbers need
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +66,16 @@ def _distinct(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Weights:
-    """Weight of runs: occurrences in the text times inverse document frequency."""
+    """Weight of runs: occurrences in the text times inverse document frequency.
+
+    ``seen`` has the documents counted by each counter of the sketch. It puts runs in order, rare ones first.
+    """
 
-    def __init__(self, n_docs: int, common: dict[int, int]):
-        self.idf = np.full(1 << _COUNTER_BITS, np.log1p(1 / _COMMON), np.float32)
-        for counter, count in common.items():
-            self.idf[counter] = np.log1p(n_docs / min(count, n_docs))
+    def __init__(self, n_docs: int, seen: np.ndarray):
+        self.seen = np.minimum(seen, (1 << 32) - 1).astype(np.uint64)
+        self.idf = np.full(len(seen), np.log1p(1 / _COMMON), np.float32)
+        common = (seen > 0) & (seen >= _COMMON * n_docs)
+        self.idf[common] = np.log1p(n_docs / np.minimum(seen[common], n_docs))
 
     def of(self, runs: np.ndarray, times: np.ndarray) -> np.ndarray:
         return times * self.idf[runs & ((1 << _COUNTER_BITS) - 1)]
@@ -87,50 +94,40 @@ def run_frequencies(docs: DataFrame, text: str = "text") -> Weights:
 
     n_docs = docs.count()
     total = (docs.select(docs[f"`{text}`"].alias("text")).mapInArrow(count, "counter int, n long")
-             .groupBy("counter").agg(F.sum("n").alias("n")).filter(F.col("n") >= _COMMON * n_docs))
-    return Weights(n_docs, {r.counter: r.n for r in total.collect()})
+             .groupBy("counter").agg(F.sum("n").alias("n"))).toArrow()
+    seen = np.zeros(1 << _COUNTER_BITS, np.int64)
+    seen[total["counter"].to_numpy()] = total["n"].to_numpy()
+    return Weights(n_docs, seen)
 
 
-class Sampler:
-    """Improved consistent weighted sampling.
+class FirstRuns(NamedTuple):
+    """The runs by which alike texts meet, text by text.
 
-    For a run of weight S, with r and c from Gamma(2, 1) and b from U(0, 1), all fixed by the run:
-    t = floor(ln S / r + b) and ln a = ln c - r (t - b + 1). The run with the smallest a is drawn, and
-    texts agree when they draw the same run with the same t. The random numbers come from a table that
-    every sample enters by another hash of the run.
+    ``left`` and ``left_weight`` are the number and the weight of the text's distinct runs from this one
+    on, ``size`` and ``weight`` those of the whole text.
     """
 
-    def __init__(self, weights: Weights, seed: int = 1):
-        random = np.random.default_rng(seed)
-        size = 1 << _TABLE_BITS
-        self.weights = weights
-        self.r, self.b = random.gamma(2, 1, size), random.random(size)
-        self.log_c = np.log(random.gamma(2, 1, size))
-        self.enter = random.integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.usual = np.log(weights.idf.max())
-        self.usual_rank = self._rank(self.usual, np.arange(size))
-
-    def _rank(self, log_weight: np.ndarray | float, at: np.ndarray) -> np.ndarray:
-        """ln a as an integer of the same order, in the upper half."""
-        r, b = self.r[at], self.b[at]
-        log_a = self.log_c[at] - r * (np.floor(log_weight / r + b) - b + 1)
-        return np.clip((log_a + 128) * (1 << 24), 0, (1 << 32) - 1).astype(np.uint64) << np.uint64(32)
-
-    def bands(self, runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A number for each band of every text that has runs: (texts, BANDS)."""
-        runs, times, bounds = _distinct(runs, bounds)
-        log_weight = np.log(self.weights.of(runs, times))
-        unusual = np.flatnonzero(np.abs(log_weight - self.usual) > 1e-6)
-        log_weight = log_weight[unusual]
-        spread, own = mix(runs.astype(np.uint64)), runs.astype(np.uint64)
-        start = bounds[:-1][np.diff(bounds) > 0]
-        found = np.zeros((len(start), BANDS), np.uint64)
-        for k, factor in enumerate(self.enter):
-            at = (spread * factor) >> np.uint64(64 - _TABLE_BITS)
-            rank = self.usual_rank[at]
-            rank[unusual] = self._rank(log_weight, at[unusual])
-            found[:, k // ROWS] = mix(found[:, k // ROWS] + np.minimum.reduceat(rank | own, start))
-        return found
+    runs: np.ndarray
+    left: np.ndarray
+    left_weight: np.ndarray
+    bounds: np.ndarray
+    size: np.ndarray
+    weight: np.ndarray
+
+
+def first_runs(runs: np.ndarray, bounds: np.ndarray, weights: Weights, threshold: float) -> FirstRuns:
+    """Runs of each text, rare ones first, as long as those from there on make up ``threshold`` of the text."""
+    runs, times, bounds = _distinct(runs, bounds)
+    size = np.diff(bounds)
+    text = np.repeat(np.arange(len(size)), size)
+    seen = weights.seen[runs & ((1 << _COUNTER_BITS) - 1)]
+    order = np.argsort(text.astype(np.uint64) << np.uint64(32) | seen, kind="stable")
+    sums = np.concatenate([[0], np.cumsum(weights.of(runs, times)[order], dtype=np.float64)])
+    weight = sums[bounds[1:]] - sums[bounds[:-1]]
+    left, left_weight = bounds[1:][text] - np.arange(len(runs)), sums[bounds[1:]][text] - sums[:-1]
+    least = threshold - _ROUNDING
+    first = np.flatnonzero((left >= least * size[text]) | (left_weight >= least * weight[text]))
+    return FirstRuns(runs[order][first], left[first], left_weight[first], np.searchsorted(first, bounds), size, weight)
 
 
 def similarity(a: np.ndarray, b: np.ndarray, weights: Weights) -> float:
@@ -144,18 +141,33 @@ def similarity(a: np.ndarray, b: np.ndarray, weights: Weights) -> float:
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back, so that later steps do not repeat its work."""
+    """Write a frame to the shared folder and read it back, so that later steps do not repeat its work.
+
+    Nothing reads the shuffle files of a finished step again, so Spark drops them at once.
+    """
     path = fresh_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _hub_pairs(buckets: DataFrame, hubs: list[Column]) -> DataFrame:
-    """Each text of a bucket of two or more with each of the bucket's hubs, once."""
-    chosen = buckets.groupBy("band").agg(F.count("*").alias("n"), F.array(*hubs).alias("hubs")).filter("n > 1")
-    pairs = buckets.select("band", "key").join(chosen.select("band", "hubs"), "band").select("key", F.explode("hubs").alias("hub"))
-    return (pairs.filter("key != hub")
-            .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
+def _pairs(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
+    """Texts of ``some`` with those of ``others`` that share a first run, are not known to be connected and
+    may be alike: from that run on, both have as much as they must share. Each pair comes once.
+    """
+    x, y = some.alias("x"), others.alias("y")
+    share = threshold / (1 + threshold) - _ROUNDING
+    enough = [F.least(f"x.{left}", f"y.{left}") >= share * (F.col(f"x.{whole}") + F.col(f"y.{whole}"))
+              for left, whole in (("left", "size"), ("left_weight", "weight"))]
+    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.group") != F.col("y.group")) & (enough[0] | enough[1]))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+
+
+def _outside_largest(entries: DataFrame) -> DataFrame:
+    """Of the texts that share a run, those outside the group that has most of them."""
+    groups = entries.groupBy("run", "group").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("run").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+    return entries.join(largest.filter("groups > 1").drop("groups"), "run").filter("group != largest").drop("largest")
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, weights, threshold: float) -> DataFrame:
@@ -198,52 +210,51 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"),
                          docs[f"`{text}`"].alias("text"))
-    frequencies = run_frequencies(source)
-    weights = Shared(spark, frequencies)
-    sampler = Shared(spark, Sampler(frequencies))
+    weights = Shared(spark, run_frequencies(source))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in blocks(batch["text"], SHARD_BYTES):
-                part = batch.slice(a, b - a)
-                runs, bounds = shingles(part["text"])
-                some = np.diff(bounds) > 0
-                bands = sampler.value.bands(runs, bounds).reshape(-1).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(some * BANDS)]), pa.int32()), bands)
-                yield pa.RecordBatch.from_arrays([part["id"], part["text_key"], lists], ["id", "text_key", "bands"])
-
-    def vectors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in blocks(batch["text"], SHARD_BYTES):
                 part = batch.slice(a, b - a)
                 runs, bounds = shingles(part["text"])
+                first = first_runs(runs, bounds, weights.value, threshold)
+                at = pa.array(first.bounds, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.array([runs[x:y].tobytes() for x, y in zip(bounds, bounds[1:], strict=False)], pa.binary())],
-                    ["key", "runs"])
-
-    signed = _stored(source.mapInArrow(sign, "id long, text_key long, bands array<long>"), "signatures")
-    texts = signed.filter(F.size("bands") > 0).groupBy(F.col("text_key").alias("key")).agg(
-        F.min("id").alias("id"), F.first("bands").alias("bands"))
-    buckets = _stored(texts.select("key", "id", F.posexplode("bands").alias("nr", "value")).select(
-        "key", "id", F.xxhash64("nr", "value").alias("band")), "buckets")
-
-    by_hash = [F.min_by("key", F.xxhash64("key", F.lit(i))) for i in range(2)]
-    pairs = _stored(_hub_pairs(buckets, by_hash), "pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    owners = buckets.select("key", "id").distinct().join(paired, "key").withColumnRenamed("id", "owner")
-    vectors = _stored(source.join(owners, F.col("id").eqNullSafe(F.col("owner")) & (F.col("text_key") == F.col("key")))
-                      .select("key", "text").mapInArrow(vectors_of, "key long, runs binary").dropDuplicates(["key"]), "runs")
+                    [part["id"], part["text_key"], pa.array(first.size, pa.int32()), pa.array(first.weight, pa.float32()),
+                     pa.ListArray.from_arrays(at, pa.array(first.runs.view(np.int32))),
+                     pa.ListArray.from_arrays(at, pa.array(first.left_weight, pa.float32())),
+                     pa.array([runs[x:y].tobytes() for x, y in zip(bounds, bounds[1:], strict=False)], pa.binary())],
+                    ["id", "text_key", "size", "weight", "first", "left_weight", "runs"])
+
+    cut_texts = _stored(source.mapInArrow(
+        cut, "id long, text_key long, size int, weight float, first array<int>, left_weight array<float>, runs binary"), "runs")
+    texts = cut_texts.filter("size > 0").withColumnRenamed("text_key", "key")
+    entries = _stored(
+        texts.select("key", "size", "weight", "first", "left_weight").dropDuplicates(["key"])
+        .select("key", "size", "weight", F.posexplode(F.arrays_zip("first", "left_weight")).alias("nr", "at"))
+        .select(F.col("at.first").alias("run"), "key", "size", "weight", (F.col("size") - F.col("nr")).alias("left"), "at.left_weight"),
+        "first-runs")
+    shared = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+    entries = _stored(entries.join(shared, "run").withColumn("group", F.col("key")), "shared-runs")
+    vectors = _stored(texts.select("key", "runs").join(entries.select("key").distinct(), "key", "left_semi")
+                      .dropDuplicates(["key"]), "vectors")
+
+    entry = F.struct(*entries.columns[1:])
+    hubs = entries.groupBy("run").agg(F.min_by(entry, F.xxhash64("key")).alias("hub")).select("run", "hub.*")
+    pairs = _stored(_pairs(hubs, entries, threshold), "pairs")
     links = _stored(_verified(pairs, vectors, weights, threshold), "links")
 
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    central = buckets.join(degree, "key")
-    hubs = central.groupBy("band").agg(F.max_by("key", F.struct("links", "key")).alias("hub"))
-    more = (buckets.join(hubs, "band").filter("key != hub")
-            .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+    hubs = (entries.join(degree, "key").groupBy("run").agg(F.max_by(entry, F.struct("links", "key")).alias("hub"))
+            .select("run", "hub.*"))
+    more = _stored(_pairs(hubs, entries, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = _stored(links.union(_verified(more, vectors, weights, threshold)), "links")
+
     groups = connected(links)
-    return signed.join(groups, F.col("text_key") == F.col("key"), "left").select(
+    entries = _stored(entries.drop("group").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "grouped-runs")
+    rest = _stored(_pairs(_outside_largest(entries), entries, threshold).join(pairs.union(more), ["a", "b"], "left_anti"), "pairs")
+    groups = connected(links.union(_verified(rest, vectors, weights, threshold)))
+    return cut_texts.join(groups, F.col("text_key") == F.col("key"), "left").select(
         "id", "text_key", F.coalesce("group", "text_key").alias("group"))
 
 
