@@ -25,3 +25,12 @@ def test_short_holders_of_a_passage_are_found_among_long_ones(spark):
     texts = [f"{passage} {words(f'short{i}', 20)}" for i in range(10)]
     texts += [f"{passage} {words(f'long{i}', 100 + i % 200)}" for i in range(500)]
     assert grouped(spark, texts) == [list(range(10))]
+
+
+def test_copies_made_of_common_runs_are_found(spark):
+    """Two copies of each text are 0.83 alike; what they share is held by a third of all texts."""
+    choice = random.Random(1)
+    parts = [words(f"part{i}", 50) for i in range(12)]
+    chosen = sorted({tuple(sorted(choice.sample(range(12), 4))) for _ in range(60)})
+    texts = [" ".join([*(parts[p] for p in c), words(f"own{i}copy{k}", 20)]) for i, c in enumerate(chosen) for k in range(2)]
+    assert grouped(spark, texts) == [[2 * i, 2 * i + 1] for i in range(len(chosen))]
