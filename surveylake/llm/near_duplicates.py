@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.shared import Shared
@@ -259,17 +259,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id; columns stay as they are.
+    """``docs`` with one row of each group, one with the smallest id; columns stay as they are.
 
     Texts without words all stay.
     """
-    found = near_duplicates(docs, doc_id, text, **options)
-    first = found.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = (found.join(first, "group").filter(~F.col("id").eqNullSafe(F.col("first")))
-             .select(F.col("id").alias("of"), "text_key").distinct())
+    rows = near_duplicates(docs, doc_id, text, **options).groupBy("group", "id", "text_key").agg(F.count("*").alias("n"))
+    first = rows.groupBy("group").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"), F.sum("n").alias("in_group"))
+    several = rows.join(first.filter("in_group > 1"), "group").select(
+        F.col("id").alias("of"), "text_key", "n",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))).alias("is_first"))
+    several = _stored(several, "repeated")
     has_words = F.col(f"`{text}`").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")
-    gone = docs[f"`{doc_id}`"].cast("long").eqNullSafe(later["of"]) & (F.xxhash64(docs[f"`{text}`"]) == later["text_key"]) & has_words
-    return docs.join(later, gone, "left_anti")
+
+    def same(found: DataFrame) -> Column:
+        return (docs[f"`{doc_id}`"].cast("long").eqNullSafe(found["of"])
+                & (F.xxhash64(docs[f"`{text}`"]) == found["text_key"]) & has_words)
+
+    gone = several.filter("not is_first or n > 1")
+    kept = docs.join(gone, same(gone), "left_anti")
+    again = several.filter("is_first and n > 1")
+    if again.isEmpty():
+        return kept
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns))
+    return kept.unionAll(docs.join(again, same(again)).groupBy(again["of"], again["text_key"])
+                         .agg(F.first(row).alias("row")).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

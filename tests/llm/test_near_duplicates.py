@@ -34,3 +34,13 @@ def test_copies_made_of_common_runs_are_found(spark):
     chosen = sorted({tuple(sorted(choice.sample(range(12), 4))) for _ in range(60)})
     texts = [" ".join([*(parts[p] for p in c), words(f"own{i}copy{k}", 20)]) for i, c in enumerate(chosen) for k in range(2)]
     assert grouped(spark, texts) == [[2 * i, 2 * i + 1] for i in range(len(chosen))]
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Also when rows repeat an id, or have none."""
+    a, b, c = (words(name, 30) for name in "abc")
+    rows = [(1, a, "x"), (1, a, "y"), (2, a, "z"), (None, b, "x"), (None, b, "x"), (3, c, "x"), (None, c, "x"), (4, "", "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == {(1, a): 1, (None, b): 1, (3, c): 1, (4, ""): 2}
