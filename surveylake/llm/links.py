@@ -1,7 +1,11 @@
-"""Links between rows: results kept for later steps, and groups of connected rows."""
+"""Links between rows: results kept for later steps, buckets read whole, and groups of connected rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +40,20 @@ def connected(links: DataFrame) -> DataFrame:
         groups = moved.select("key", F.col("next").alias("group"))
         if not moved.filter(F.col("group") != F.col("next")).limit(1).count():
             return groups
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Sorted rows in pieces that never cut through the rows with one value of ``column``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if held and batch[column][-1] != held[-1][column][-1]:
+            values = batch[column].to_numpy()
+            cut = int(np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)[-1])
+            yield pa.Table.from_batches([*held, batch[:cut]]).combine_chunks()
+            held = [batch[cut:]]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
