@@ -1,22 +1,25 @@
-"""Group near-duplicate documents: an exact join on rare runs of words, then verification.
+"""Group near-duplicate documents: consistent weighted sampling, bands, then exact verification.
 
 A document is the set of its runs of five words, each weighted by how often it occurs there times its
 inverse document frequency. Frequencies come from one sketch of counters over all documents; its error
 is a small share of the documents, and runs below that share all have the highest weight.
 
-All documents order their runs alike, common ones last. Two texts that are alike enough share a run
-among the first of both: were the first run that they share any later, what follows it would be too
-little. So texts meet where they share one of these, and no pair is lost. A passage that many documents
-hold is made of common runs, which come first only in texts that hold little else.
+Every text draws samples such that two texts agree on a sample with the probability of their weighted
+Jaccard similarity; further samples ignore the weights and stand for the plain similarity. Texts that agree
+on all samples of a band share a bucket, and links are looked for there, never between all pairs:
 
-Texts that share a run are first compared with one of them, then with the one that has most links,
-which connects most copies of one original. After that, every two texts that may be alike and are not
-yet connected are compared. Links are verified on the runs themselves. Groups are the connected texts.
+1. with one text of the bucket, the same in all bands, which connects most copies;
+2. with the text that has most links so far, the original of copies edited in different places;
+3. where a bucket still holds several groups, within parts of it: texts of like length, and texts that agree
+   on further samples.
+
+Links are verified on the runs themselves. Groups are the connected texts. With ``exact``, texts instead meet
+on the rare runs that alike texts must share. No link is lost then, but every such pair is looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,16 +27,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.llm.links import connected, stored
 from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, cut_words, mix
-from surveylake.session import fresh_path, session_settings
 from surveylake.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
+BANDS, ROWS = 20, 5
+PLAIN_BANDS, PLAIN_ROWS = 10, 4
 SHARD_BYTES = 1 << 20
 _COUNTER_BITS = 18
 _COMMON = 0.01  # the smallest document frequency that the sketch tells apart
+_TABLE_BITS = 16
 _ROUNDING = 1e-4  # bounds are this much wider, relative to the whole, than exact numbers need
 
 
@@ -100,6 +106,66 @@ def run_frequencies(docs: DataFrame, text: str = "text") -> Weights:
     return Weights(n_docs, seen)
 
 
+class Sampler:
+    """Improved consistent weighted sampling, and plain sampling.
+
+    For a run of weight S, with r and c from Gamma(2, 1) and b from U(0, 1), all fixed by the run:
+    t = floor(ln S / r + b) and ln a = ln c - r (t - b + 1). The run with the smallest a is drawn, and
+    texts agree when they draw the same run with the same t. The random numbers come from a table that
+    every sample enters by another hash of the run. A plain sample is the run with the smallest hash.
+    """
+
+    def __init__(self, weights: Weights, seed: int = 1):
+        random = np.random.default_rng(seed)
+        size = 1 << _TABLE_BITS
+        self.weights = weights
+        self.r, self.b = random.gamma(2, 1, size), random.random(size)
+        self.log_c = np.log(random.gamma(2, 1, size))
+        samples = BANDS * ROWS + PLAIN_BANDS * PLAIN_ROWS
+        self.enter = random.integers(1 << 62, size=samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.usual = np.log(weights.idf.max())
+        self.usual_rank = self._rank(self.usual, np.arange(size))
+
+    def _rank(self, log_weight: np.ndarray | float, at: np.ndarray) -> np.ndarray:
+        """ln a as an integer of the same order, in the upper half."""
+        r, b = self.r[at], self.b[at]
+        log_a = self.log_c[at] - r * (np.floor(log_weight / r + b) - b + 1)
+        return np.clip((log_a + 128) * (1 << 24), 0, (1 << 32) - 1).astype(np.uint64) << np.uint64(32)
+
+    def bands(self, runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For every text: a number for each band, and for each band 16 bits of each of four samples outside it;
+        number and weight of its distinct runs. A text without runs has zeros."""
+        runs, times, bounds = _distinct(runs, bounds)
+        size = np.diff(bounds)
+        weight = self.weights.of(runs, times)
+        log_weight = np.log(weight)
+        unusual = np.flatnonzero(np.abs(log_weight - self.usual) > 1e-6)
+        log_weight = log_weight[unusual]
+        spread, own = mix(runs.astype(np.uint64)), runs.astype(np.uint64)
+        some, start = size > 0, bounds[:-1][size > 0]
+        samples = np.zeros((len(self.enter), len(size)), np.uint64)
+        for k, factor in enumerate(self.enter):
+            entered = spread * factor
+            if k < BANDS * ROWS:
+                at = entered >> np.uint64(64 - _TABLE_BITS)
+                entered = self.usual_rank[at]
+                entered[unusual] = self._rank(log_weight, at[unusual])
+                entered |= own
+            if len(start):
+                samples[k, some] = mix(np.minimum.reduceat(entered, start))
+        found, further = [], []
+        for rows, band in ((ROWS, samples[:BANDS * ROWS]), (PLAIN_ROWS, samples[BANDS * ROWS:])):
+            for k in range(0, len(band), rows):
+                number = np.zeros(len(size), np.uint64)
+                for sample in band[k:k + rows]:
+                    number = mix(number + sample)
+                found.append(number)
+                others = np.roll(band, -k - rows, axis=0)[:4] >> np.uint64(48)
+                further.append(sum(other << np.uint64(16 * i) for i, other in enumerate(others)))
+        total = np.concatenate([[0], np.cumsum(weight, dtype=np.float64)])
+        return np.stack(found, 1), np.stack(further, 1), size, total[bounds[1:]] - total[bounds[:-1]]
+
+
 class FirstRuns(NamedTuple):
     """The runs by which alike texts meet, text by text.
 
@@ -140,37 +206,19 @@ def similarity(a: np.ndarray, b: np.ndarray, weights: Weights) -> float:
     return max(plain, float(shared / (weights.of(a, n_a).sum() + weights.of(b, n_b).sum() - shared)))
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back, so that later steps do not repeat its work.
-
-    Nothing reads the shuffle files of a finished step again, so Spark drops them at once.
-    """
-    path = fresh_path(frame.sparkSession, name)
-    with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def _pairs(some: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    """Texts of ``some`` with those of ``others`` that share a first run, are not known to be connected and
-    may be alike: from that run on, both have as much as they must share. Each pair comes once.
-    """
-    x, y = some.alias("x"), others.alias("y")
-    share = threshold / (1 + threshold) - _ROUNDING
-    enough = [F.least(f"x.{left}", f"y.{left}") >= share * (F.col(f"x.{whole}") + F.col(f"y.{whole}"))
-              for left, whole in (("left", "size"), ("left_weight", "weight"))]
-    return (x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.group") != F.col("y.group")) & (enough[0] | enough[1]))
-            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+def _alike(x: str, y: str, threshold: float) -> Column:
+    """Whether the sizes or weights of two texts allow a similarity of ``threshold``."""
+    pairs = [(F.col(f"{x}.{c}"), F.col(f"{y}.{c}")) for c in ("size", "weight")]
+    return F.greatest(*(F.least(a, b) / F.greatest(a, b) for a, b in pairs)) >= threshold - _ROUNDING
 
 
-def _outside_largest(entries: DataFrame) -> DataFrame:
-    """Of the texts that share a run, those outside the group that has most of them."""
-    groups = entries.groupBy("run", "group").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("run").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
-    return entries.join(largest.filter("groups > 1").drop("groups"), "run").filter("group != largest").drop("largest")
+def _pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b) of the columns ``one`` and ``other``, without a text and itself."""
+    return (met.filter((F.col("one.key") != F.col("other.key")) & _alike("one", "other", threshold))
+            .select(F.least("one.key", "other.key").alias("a"), F.greatest("one.key", "other.key").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, vectors: DataFrame, weights, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, vectors: DataFrame, weights: Shared, threshold: float) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [similarity(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32),
@@ -181,81 +229,105 @@ def _verified(pairs: DataFrame, vectors: DataFrame, weights, threshold: float) -
             .mapInArrow(check, "a long, b long"))
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``key`` and ``group`` (the smallest key it is connected with) for every end of a link (a, b).
+def _sampled_links(texts: DataFrame, vectors_of: Callable[[DataFrame], DataFrame], weights: Shared, threshold: float) -> DataFrame:
+    """Links found in the buckets of all bands."""
+    one = F.struct("key", "size", "weight")
+    entries = texts.select(one.alias("one"), F.posexplode(F.arrays_zip("bands", "further")).alias("nr", "at")).select(
+        "one", F.xxhash64("nr", "at.bands").alias("bucket"), "at.further")
+    hubs = entries.groupBy("bucket").agg(F.min("one").alias("other"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    met = stored(entries.join(hubs, "bucket"), "buckets")
+    vectors = stored(vectors_of(met.select("one.key").distinct()), "vectors")
+    pairs = stored(_pairs(met, threshold), "pairs")
+    links = stored(_verified(pairs, vectors, weights, threshold), "links")
 
-    Every round, each key takes the smallest group among its neighbours and then that group's own
-    group, so the number of rounds grows with the logarithm of the longest chain.
-    """
-    edges = links.select(F.col("a").alias("key"), F.col("b").alias("other")).union(links.select("b", "a"))
-    groups = _stored(edges.groupBy("key").agg(F.least("key", F.min("other")).alias("group")), "groups")
-    while True:
-        near = edges.join(groups.toDF("other", "theirs"), "other").groupBy("key").agg(F.min("theirs").alias("theirs"))
-        moved = groups.join(near, "key").select("key", "group", F.least("group", "theirs").alias("next"))
-        jumped = moved.join(groups.toDF("next", "further"), "next").select(
-            "key", "group", F.least("next", "further").alias("next"))
-        moved = _stored(jumped, "groups")
-        groups = moved.select("key", F.col("next").alias("group"))
-        if not moved.filter(F.col("group") != F.col("next")).limit(1).count():
-            return groups
+    met = met.drop("other")
+    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+    hubs = met.join(degree, met["one.key"] == degree["key"]).groupBy("bucket").agg(F.max(F.struct("links", "one")).alias("hub"))
+    more = stored(_pairs(met.join(hubs.select("bucket", F.col("hub.one").alias("other")), "bucket"), threshold)
+                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = stored(links.union(_verified(more, vectors, weights, threshold)), "links")
+
+    groups = connected(links)
+    grouped = met.join(groups, met["one.key"] == groups["key"], "left").select(
+        "bucket", "one", "further", F.coalesce("group", "one.key").alias("group"))
+    mixed = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).filter("mixed").drop("mixed")
+    length = F.log("one.size") / float(-np.log(threshold))
+    parts = F.array(F.xxhash64("bucket", F.lit("length"), F.floor(length)), F.xxhash64("bucket", F.lit("between"), F.round(length)),
+                    F.xxhash64("bucket", F.lit("two"), F.col("further").bitwiseAND((1 << 32) - 1)), F.xxhash64("bucket", F.lit("four"), "further"))
+    dealt = grouped.join(mixed, "bucket").select("one", "group", F.explode(parts).alias("part"))
+    hubs = dealt.groupBy("part").agg(F.min(F.struct(F.xxhash64("part", "one.key").alias("rank"), "one", "group")).alias("hub"))
+    rest = dealt.join(hubs, "part").filter("group != hub.group").select("one", F.col("hub.one").alias("other"))
+    rest = stored(_pairs(rest, threshold).join(pairs.union(more), ["a", "b"], "left_anti"), "pairs")
+    return links.union(_verified(rest, vectors, weights, threshold))
+
+
+def _exact_links(texts: DataFrame, vectors_of: Callable[[DataFrame], DataFrame], weights: Shared, threshold: float) -> DataFrame:
+    """All links, between texts that share a run among the first of both."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, runs in zip(batch["key"], batch["runs"], strict=True):
+                runs = np.frombuffer(runs.as_buffer(), np.uint32)
+                first = first_runs(runs, np.array([0, len(runs)]), weights.value, threshold)
+                whole = [np.full(len(first.runs), x) for x in (key.as_py(), first.size[0], first.weight[0])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (first.runs.view(np.int32), *whole, first.left, first.left_weight)],
+                    ["run", "key", "size", "weight", "left", "left_weight"])
+
+    vectors = stored(vectors_of(texts.select("key")), "vectors")
+    entries = stored(vectors.mapInArrow(cut, "run int, key long, size long, weight double, left long, left_weight double"), "first-runs")
+    share = threshold / (1 + threshold) - _ROUNDING
+    enough = [F.least(f"x.{left}", f"y.{left}") >= share * (F.col(f"x.{whole}") + F.col(f"y.{whole}"))
+              for left, whole in (("left", "size"), ("left_weight", "weight"))]
+    pairs = entries.alias("x").join(entries.alias("y"), (F.col("x.run") == F.col("y.run")) & (F.col("x.key") < F.col("y.key"))
+                                    & (enough[0] | enough[1])).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    return _verified(pairs, vectors, weights, threshold)
+
+
+def _text_key(text: Column) -> Column:
+    """128 bits of a text; null for a null text."""
+    return F.unhex(F.md5(text))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    threshold: float = SIMILARITY) -> DataFrame:
+                    threshold: float = SIMILARITY, exact: bool = False) -> DataFrame:
     """``id``, ``text_key`` (hash of the text) and ``group`` of every document.
 
     Documents of one group are connected by similarities of at least ``threshold``; equal texts are
     always together. Texts without words, null texts included, are each a group of their own text.
     """
     spark = docs.sparkSession
-    source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), F.xxhash64(docs[f"`{text}`"]).alias("text_key"),
+    source = docs.select(docs[f"`{doc_id}`"].cast("long").alias("id"), _text_key(docs[f"`{text}`"].cast("binary")).alias("text_key"),
                          docs[f"`{text}`"].alias("text"))
-    weights = Shared(spark, run_frequencies(source))
+    frequencies = run_frequencies(source)
+    weights, sampler = Shared(spark, frequencies), Shared(spark, Sampler(frequencies))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in blocks(batch["text"], SHARD_BYTES):
                 part = batch.slice(a, b - a)
                 runs, bounds = shingles(part["text"])
-                first = first_runs(runs, bounds, weights.value, threshold)
-                at = pa.array(first.bounds, pa.int32())
+                bands, further, size, weight = sampler.value.bands(runs, bounds)
+                at = pa.array(np.arange(len(part) + 1) * bands.shape[1], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["text_key"], pa.array(first.size, pa.int32()), pa.array(first.weight, pa.float32()),
-                     pa.ListArray.from_arrays(at, pa.array(first.runs.view(np.int32))),
-                     pa.ListArray.from_arrays(at, pa.array(first.left_weight, pa.float32())),
+                    [part["id"], part["text_key"], pa.array(size, pa.int32()), pa.array(weight),
+                     *(pa.ListArray.from_arrays(at, pa.array(x.reshape(-1).view(np.int64))) for x in (bands, further)),
                      pa.array([runs[x:y].tobytes() for x, y in zip(bounds, bounds[1:], strict=False)], pa.binary())],
-                    ["id", "text_key", "size", "weight", "first", "left_weight", "runs"])
-
-    cut_texts = _stored(source.mapInArrow(
-        cut, "id long, text_key long, size int, weight float, first array<int>, left_weight array<float>, runs binary"), "runs")
-    texts = cut_texts.filter("size > 0").withColumnRenamed("text_key", "key")
-    entries = _stored(
-        texts.select("key", "size", "weight", "first", "left_weight").dropDuplicates(["key"])
-        .select("key", "size", "weight", F.posexplode(F.arrays_zip("first", "left_weight")).alias("nr", "at"))
-        .select(F.col("at.first").alias("run"), "key", "size", "weight", (F.col("size") - F.col("nr")).alias("left"), "at.left_weight"),
-        "first-runs")
-    shared = entries.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
-    entries = _stored(entries.join(shared, "run").withColumn("group", F.col("key")), "shared-runs")
-    vectors = _stored(texts.select("key", "runs").join(entries.select("key").distinct(), "key", "left_semi")
-                      .dropDuplicates(["key"]), "vectors")
-
-    entry = F.struct(*entries.columns[1:])
-    hubs = entries.groupBy("run").agg(F.min_by(entry, F.xxhash64("key")).alias("hub")).select("run", "hub.*")
-    pairs = _stored(_pairs(hubs, entries, threshold), "pairs")
-    links = _stored(_verified(pairs, vectors, weights, threshold), "links")
+                    ["id", "text_key", "size", "weight", "bands", "further", "runs"])
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    hubs = (entries.join(degree, "key").groupBy("run").agg(F.max_by(entry, F.struct("links", "key")).alias("hub"))
-            .select("run", "hub.*"))
-    more = _stored(_pairs(hubs, entries, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = _stored(links.union(_verified(more, vectors, weights, threshold)), "links")
+    signed = stored(source.mapInArrow(
+        sign, "id long, text_key binary, size int, weight double, bands array<long>, further array<long>, runs binary")
+        .withColumn("row_nr", F.monotonically_increasing_id()), "signatures")
+    # The first row of each text stands for it.
+    texts = stored(signed.groupBy("text_key").agg(F.min("row_nr").alias("key")), "texts")
+    distinct = signed.join(texts.select("key"), F.col("row_nr") == F.col("key")).filter("size > 0").select(
+        "key", "size", "weight", "bands", "further")
 
-    groups = connected(links)
-    entries = _stored(entries.drop("group").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "grouped-runs")
-    rest = _stored(_pairs(_outside_largest(entries), entries, threshold).join(pairs.union(more), ["a", "b"], "left_anti"), "pairs")
-    groups = connected(links.union(_verified(rest, vectors, weights, threshold)))
-    return cut_texts.join(groups, F.col("text_key") == F.col("key"), "left").select(
-        "id", "text_key", F.coalesce("group", "text_key").alias("group"))
+    def vectors_of(keys: DataFrame) -> DataFrame:
+        return signed.select(F.col("row_nr").alias("key"), "runs").join(keys, "key", "left_semi")
+
+    groups = connected(stored((_exact_links if exact else _sampled_links)(distinct, vectors_of, weights, threshold), "links"))
+    of_text = texts.join(groups, "key", "left").select(F.col("text_key").alias("of"), F.coalesce("group", "key").alias("group"))
+    return signed.join(of_text, F.col("text_key").eqNullSafe(F.col("of"))).select("id", "text_key", "group")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -269,12 +341,12 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     several = rows.join(first.filter("in_group > 1"), "group").select(
         F.col("id").alias("of"), "text_key", "n",
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))).alias("is_first"))
-    several = _stored(several, "repeated")
+    several = stored(several, "repeated")
     has_words = F.col(f"`{text}`").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")
 
     def same(found: DataFrame) -> Column:
         return (docs[f"`{doc_id}`"].cast("long").eqNullSafe(found["of"])
-                & (F.xxhash64(docs[f"`{text}`"]) == found["text_key"]) & has_words)
+                & (_text_key(docs[f"`{text}`"].cast("binary")) == found["text_key"]) & has_words)
 
     gone = several.filter("not is_first or n > 1")
     kept = docs.join(gone, same(gone), "left_anti")

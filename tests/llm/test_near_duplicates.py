@@ -3,6 +3,8 @@
 import collections
 import random
 
+import pyarrow as pa
+
 from surveylake.llm import near_duplicates
 
 
@@ -44,3 +46,30 @@ def test_one_row_of_each_group_stays(spark):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == {(1, a): 1, (None, b): 1, (3, c): 1, (4, ""): 2}
+
+
+def test_recall_over_all_pairs(spark):
+    """At least nine in ten pairs of similarity 0.8 or more are together, by either similarity and also in one large
+    family of edited copies. The exact way finds them all, and neither puts others together."""
+    choice = random.Random(4)
+    base = words("base", 120).split()
+    texts = []
+    for i in range(250):
+        copy = list(base)
+        for _ in range(choice.randrange(1, 8)):
+            copy[choice.randrange(120)] = f"edit{i}n{choice.randrange(9)}"
+        texts.append(" ".join(copy))
+    common = [words(f"common{i}", 30) for i in range(4)]
+    for i in range(60):
+        own = words(f"own{i}", choice.randrange(20, 120))
+        texts += [f"{choice.choice(common)} {own} {words(f'copy{i}n{k}', choice.randrange(1, 12))}" for k in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.run_frequencies(docs)
+    runs, bounds = near_duplicates.shingles(pa.array(texts))
+    runs = [runs[a:b] for a, b in zip(bounds, bounds[1:])]
+    near = [(a, b) for a in range(len(texts)) for b in range(a) if near_duplicates.similarity(runs[a], runs[b], weights) >= 0.8]
+    exact = {r.id: r.group for r in near_duplicates.near_duplicates(docs, exact=True).collect()}
+    assert len(near) > 500 and all(exact[a] == exact[b] for a, b in near)
+    found = {r.id: r.group for r in near_duplicates.near_duplicates(docs).collect()}
+    assert sum(found[a] == found[b] for a, b in near) >= 0.9 * len(near)
+    assert all(len({exact[i] for i in found if found[i] == g}) == 1 for g in set(found.values()))
