@@ -204,7 +204,7 @@ def without_shared_lines(docs: DataFrame, text: str = "text", **options) -> Data
 
     A document that loses all its lines is dropped: other documents still hold every one of them.
     """
-    result = drop_lines(docs, text=text, **options).filter("n_dropped < n_lines")
+    result = drop_lines(docs, [c for c in docs.columns if c != text], text=text, **options).filter("n_dropped < n_lines")
     return result.select(*(F.col("kept").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
 
 

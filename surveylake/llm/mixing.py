@@ -12,7 +12,7 @@ documents; everything that touches documents runs in Spark.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +39,8 @@ def count_words(texts: pa.Array) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in blocks(batch["text"], 4 << 20):
-            part = batch.slice(a, b - a)
-            yield pa.RecordBatch.from_arrays(
-                [part["row"], part["sources"], part["cell"], pa.array(count_words(part["text"]), pa.int64())],
-                ["row", "sources", "cell", "size"])
+def _sizes(texts: pa.Array) -> pa.Array:
+    return pa.array(np.concatenate([count_words(texts[a:b]) for a, b in blocks(texts, 4 << 20)] or [[]]), pa.int64())
 
 
 def word_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float = SHARE,
@@ -126,12 +121,11 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float], doc_
     # A random cell out of 2^24 orders the documents.
     cell = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[f"`{doc_id}`"], docs[f"`{text}`"]), 64 - 2 * _BINS)
     source = docs.select(F.struct(*own).alias("row"), sources.cast("array<string>").alias("sources"),
-                         cell.alias("cell"), docs[f"`{text}`"].alias("text"))
+                         cell.alias("cell"), F.arrow_udf(_sizes, "long")(docs[f"`{text}`"]).alias("size"))
     source = source.withColumn("sources", F.coalesce("sources", F.array().cast("array<string>")))
-    schema = f"row {source.schema['row'].dataType.simpleString()}, sources array<string>, cell long, size long"
     path = fresh_path(spark, "document-sizes")
-    source.mapInArrow(_sizes, schema).write.parquet(path)
-    sized = spark.read.schema(schema).parquet(path)
+    source.write.parquet(path)
+    sized = spark.read.schema(source.schema).parquet(path)
 
     patterns = {tuple(r.sources): r.words for r in sized.groupBy("sources").agg(F.sum("size").alias("words")).collect()}
     sizes: dict[str | None, int] = {}

@@ -1,6 +1,6 @@
 """Score documents for toxicity with a small recurrent network over all their windows of words.
 
-The network (see ``gated_network``) learns on the driver from a bounded sample of labelled texts.
+The network (see ``gated_network``) learns on the driver from a bounded number of labelled texts.
 Labels belong to documents, not to windows: after a first pass in which every window has its
 document's label, toxic documents keep only the windows that the network finds toxic. A document
 scores as its most toxic window does, turned into a probability on other labelled documents.
@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm.gated_network import GatedNetwork, cut_windows, subset
+from surveylake.llm.gated_network import GatedNetwork, cut_windows, joined, subset
 from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks
 from surveylake.sources.tables import read_table
 
 THRESHOLD = 0.3
 SAMPLE = {1: 2000, 0: 6000}  # labelled documents to learn from, by label; a quarter as many calibrate
-SAMPLE_CHARS = 1024  # of each, from a place picked by hash
 MIN_TEXTS = 5  # a word of fewer sampled texts has no vector of its own
 SHARD_BYTES = 1 << 20
 
@@ -37,7 +36,9 @@ def window_peaks(net: GatedNetwork, texts: pa.Array) -> np.ndarray:
 
 
 def train_network(texts: list[str], toxic: np.ndarray, seed: int = 0) -> GatedNetwork:
-    windows = cut_windows(pa.array(texts, pa.string()))
+    whole = pa.array(texts or [""], pa.string())
+    toxic = toxic if texts else np.zeros(1, int)
+    windows = joined([cut_windows(whole[a:b]) for a, b in blocks(whole, SHARD_BYTES)])
     n_words = len(windows.word_hash)
     pairs = np.unique(windows.words.astype(np.int64) + np.repeat(windows.text_of[:, None], windows.words.shape[1], 1)
                       * (n_words + 1))
@@ -47,7 +48,7 @@ def train_network(texts: list[str], toxic: np.ndarray, seed: int = 0) -> GatedNe
     for turn in range(2):
         if turn:
             logits = net.logits(windows)
-            peaks = np.full(len(texts), -np.inf)
+            peaks = np.full(len(whole), -np.inf)
             np.maximum.at(peaks, windows.text_of, logits)
             rows = np.flatnonzero((labels == 0) | (logits >= np.minimum(peaks[windows.text_of], 0)))
         net.fit(subset(windows, rows), labels[rows], epochs=1, batch=int(np.clip(len(rows) // 100, 16, 256)), seed=seed + turn)
@@ -95,12 +96,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     for (label, calibrates), n in counts.items():
         picked |= ((F.col("label") == label) & (F.col("calibrates") == calibrates)
                    & (F.col("chance") * n < limits[label, calibrates]))
-    begin = F.pmod(F.hash("of"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
     # About as many rows as the sample has.
     sample = (docs.select(docs[f"`{doc_id}`"].alias("id"), docs[f"`{text}`"].alias("text")).dropna()
               .join(F.broadcast(known.filter(picked)), F.col("id") == F.col("of")))
-    rows = sorted(sample.filter("not calibrates").select(
-        "chance", "label", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text")).collect())
+    rows = sorted(sample.filter("not calibrates").select("chance", "label", "text").collect())
     net = train_network([r.text for r in rows], np.array([r.label for r in rows], int))
     shared = Shared(docs.sparkSession, net)
 
@@ -123,13 +122,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     """
     shared = Shared(docs.sparkSession, model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(shared.value.score(batch["text"]))], ["row", "score"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
+    # Only texts go to Python. Filters on the score must not have it computed twice.
+    scored = F.arrow_udf(score, "double").asNondeterministic()
     own = [docs[f"`{c}`"] for c in (docs.columns if keep is None else keep)]
-    source = docs.select(F.struct(*own).alias("row"), docs[f"`{text}`"].alias("text"))
-    return source.mapInArrow(run, f"row {source.schema['row'].dataType.simpleString()}, score double")
+    return docs.select(F.struct(*own).alias("row"), scored(docs[f"`{text}`"]).alias("score"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
