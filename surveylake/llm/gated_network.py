@@ -177,18 +177,18 @@ class GatedNetwork:
         np.add.at(found["char"], windows.char_bucket, np.repeat(d_vectors[:-1] / length[:, None], length, axis=0))
         return found
 
-    def fit(self, windows: Windows, labels: np.ndarray, epochs: int, batch: int = 256, rate: float = 0.02,
+    def fit(self, windows: Windows, labels: np.ndarray, rows: np.ndarray, epochs: int, batch: int = 256, rate: float = 0.02,
             seed: int = 0) -> None:
-        """Adam over shuffled batches of windows."""
+        """Adam over shuffled batches of the windows ``rows``."""
         random, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(v) for k, v in self.parameters.items()}
         square = {k: np.zeros_like(v) for k, v in self.parameters.items()}
         for _ in range(epochs):
-            order = random.permutation(len(labels))
+            order = random.permutation(rows)
             for a in range(0, len(order), batch):
                 step += 1
-                rows = order[a:a + batch]
-                for k, g in self.gradients(subset(windows, rows), labels[rows]).items():
+                some = order[a:a + batch]
+                for k, g in self.gradients(subset(windows, some), labels[some]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
                     self.parameters[k] -= (rate * mean[k] / (1 - 0.9 ** step)

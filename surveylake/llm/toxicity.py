@@ -2,12 +2,14 @@
 
 The network (see ``gated_network``) learns on the driver from a bounded number of labelled texts.
 Labels belong to documents, not to windows: after a first pass in which every window has its
-document's label, toxic documents keep only the windows that the network finds toxic. A document
+document's label, toxic documents keep only the windows that the network finds toxic, and the windows of
+others that it finds most toxic are learned as well. A document
 scores as its most toxic window does, turned into a probability on other labelled documents.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm.gated_network import GatedNetwork, cut_windows, joined, subset
+from surveylake.llm.gated_network import GatedNetwork, cut_windows, joined
 from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks
 from surveylake.sources.tables import read_table
 
 THRESHOLD = 0.3
 SAMPLE = {1: 2000, 0: 6000}  # labelled documents to learn from, by label; a quarter as many calibrate
+TRAINING_WINDOWS = 1 << 16  # of all windows of these documents, for the first pass
 MIN_TEXTS = 5  # a word of fewer sampled texts has no vector of its own
 SHARD_BYTES = 1 << 20
 
@@ -40,18 +43,23 @@ def train_network(texts: list[str], toxic: np.ndarray, seed: int = 0) -> GatedNe
     toxic = toxic if texts else np.zeros(1, int)
     windows = joined([cut_windows(whole[a:b]) for a, b in blocks(whole, SHARD_BYTES)])
     n_words = len(windows.word_hash)
-    pairs = np.unique(windows.words.astype(np.int64) + np.repeat(windows.text_of[:, None], windows.words.shape[1], 1)
-                      * (n_words + 1))
-    in_texts = np.bincount(pairs % (n_words + 1), minlength=n_words + 1)[:n_words]
-    net = GatedNetwork(np.sort(windows.word_hash[in_texts >= MIN_TEXTS]), seed=seed)
-    labels, rows = toxic[windows.text_of], np.arange(len(windows.text_of))
+    in_texts = np.zeros(n_words + 1, np.int64)
+    for a, b in itertools.pairwise([*np.searchsorted(windows.text_of, np.arange(0, len(whole), 64)), len(windows.text_of)]):
+        pairs = np.unique(windows.words[a:b] + windows.text_of[a:b, None] * (n_words + 1))
+        in_texts += np.bincount(pairs % (n_words + 1), minlength=n_words + 1)
+    net = GatedNetwork(np.sort(windows.word_hash[in_texts[:n_words] >= MIN_TEXTS]), seed=seed)
+    labels, random = toxic[windows.text_of], np.random.default_rng(seed)
+    some = random.permutation(len(labels))[:TRAINING_WINDOWS]
     for turn in range(2):
+        rows = some
         if turn:
             logits = net.logits(windows)
             peaks = np.full(len(whole), -np.inf)
             np.maximum.at(peaks, windows.text_of, logits)
-            rows = np.flatnonzero((labels == 0) | (logits >= np.minimum(peaks[windows.text_of], 0)))
-        net.fit(subset(windows, rows), labels[rows], epochs=1, batch=int(np.clip(len(rows) // 100, 16, 256)), seed=seed + turn)
+            # The windows that decide, of all texts, and others of texts that are not toxic.
+            decides = logits >= np.where(labels == 1, np.minimum(peaks[windows.text_of], 0), peaks[windows.text_of])
+            rows = np.union1d(np.flatnonzero(decides), some[labels[some] == 0])
+        net.fit(windows, labels, rows, epochs=1, batch=int(np.clip(len(rows) // 100, 16, 256)), seed=seed + turn)
     return net
 
 
