@@ -109,27 +109,40 @@ def _search(texts: pa.Array, spans: pa.Array, items: pa.Array, passages: Passage
             _lists(pa.array(char_span.reshape(-1), pa.int32()), per_text * 2), pa.array(names, pa.list_(pa.string()))]
 
 
-def _searcher(passages, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the parts that ``spans`` lists as start, end, start, end ... in characters."""
+    found = texts.to_pylist()
+    for i, edges in enumerate(spans.to_pylist()):
+        if edges:
+            edges = [0, *edges, len(found[i])]
+            found[i] = "".join(found[i][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return pa.array(found, pa.string())
+
+
+def _searcher(passages, with_text: bool, cut: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in blocks(batch["text"], SHARD_BYTES):
                 part = batch.slice(a, b - a)
                 new = _search(part["text"], part["word_spans"], part["items"], passages.value)
-                own = [part["row"], part["text"]] if with_text else [part["row"]]
+                own = [part["row"]]
+                if with_text:
+                    own.append(_without(part["text"], new[3]) if cut else part["text"])
                 yield pa.RecordBatch.from_arrays(
                     own + new, ["row", *["text"] * with_text, "n_words", "n_hit", "word_spans", "spans", "items"])
     return run
 
 
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", keep: list[str] | None = None,
-                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, with_text: bool = False) -> DataFrame:
+                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, cut: bool = False) -> DataFrame:
     """Benchmark passages in every document.
 
     Returns one row per document: ``row`` (a struct of the columns ``keep``, all by default),
     ``n_words``, ``n_hit`` (words inside passages), ``word_spans`` and ``spans`` (merged passages as
     start, end, start, end ... in words and in characters) and ``items`` (ids of the items found, as
-    sorted strings), and with ``with_text`` also ``text``. A null text has no words. Items that share an id count once, an item without an
-    id is searched for but not listed, and without items nothing is hit.
+    sorted strings), and with ``cut`` also ``text``, what remains without the passages. A null text has no
+    words. Items that share an id count once, an item without an id is searched for but not listed, and
+    without items nothing is hit.
     """
     spark = docs.sparkSession
     source = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
@@ -143,36 +156,22 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", keep: l
     for k in range(n_blocks):
         block = source.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).collect()
         passages = Shared(spark, Passages([r.id for r in block], [r.text for r in block], window))
-        needed = with_text or k < n_blocks - 1
-        frame = frame.mapInArrow(_searcher(passages, needed), f"row {row_type}, " + "text string, " * needed +
+        last = k == n_blocks - 1
+        needed = cut or not last
+        frame = frame.mapInArrow(_searcher(passages, needed, cut and last), f"row {row_type}, " + "text string, " * needed +
                                  "n_words long, n_hit long, word_spans array<int>, spans array<int>, items array<string>")
     return frame
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        for i, spans in enumerate(batch["spans"].to_pylist()):
-            if spans:
-                edges = [0, *spans, len(texts[i])]
-                texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), batch["emptied"]],
-                                         ["row", "text", "emptied"])
-
-
 def remove_passages(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with every benchmark passage cut out of the text column.
 
     Documents that consist of passages only are dropped; all others keep their row, including
     those whose text is null or has no words. Columns and their order stay as they are.
     """
-    others = [c for c in docs.columns if c != text]
-    found = find_passages(docs, items, text, keep=others, with_text=True, **options)
-    emptied = (F.col("n_hit") > 0) & (F.col("n_hit") == F.col("n_words"))
-    row_type = found.schema["row"].dataType.simpleString()
-    cut = found.select("row", "text", "spans", emptied.alias("emptied")).mapInArrow(
-        _cut, f"row {row_type}, text string, emptied boolean").filter("not emptied")
-    return cut.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
+    found = find_passages(docs, items, text, keep=[c for c in docs.columns if c != text], cut=True, **options)
+    left = found.filter("n_hit = 0 or n_hit < n_words")
+    return left.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
