@@ -1,7 +1,7 @@
 """The timestamp rules of the load, and UTC calendar helpers.
 
-The load accepts ``yyyy-MM-dd HH:mm:ss``, the same with ``T`` in place of the space, and the
-``T`` form followed by ``Z`` or a ``+HH:MM`` / ``-HH:MM`` offset. Text without an offset is a
+The load accepts ``yyyy-MM-dd HH:mm:ss``, or the same with ``T`` in place of the space, either
+optionally followed by ``Z`` or a ``+HH:MM`` / ``-HH:MM`` offset. Text without an offset is a
 UTC time. Any other text, including text with surrounding white space or an impossible date,
 becomes NULL and the row is kept.
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of timestamp text accepted by the load: ISO date, space or T, time, optional zone.
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?)$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # Month/day/year hour:minute, as spreadsheet exports write it.
 US_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 

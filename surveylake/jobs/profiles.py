@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylake.operators import feed, models, profile, stats
+from surveylake.operators import drift, feed, models, profile, release, stats
 from surveylake.sources.tables import read_feed, read_responses, read_table, table_path
 
 STORED_TABLES = ("responses", "response_feed", "landing_files", "model_rows", "declared_checks")
@@ -89,6 +89,21 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_lateness_quantiles(read_feed(spark, data_dir))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's answers are from the snapshot's, per column."""
+    return drift.feed_drift_report(read_responses(spark, data_dir), read_feed(spark, data_dir))
+
+
+def feed_weighted_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's treatment gap, as counted and as if its respondents were composed like the snapshot's."""
+    return drift.feed_weighted_gap(read_responses(spark, data_dir), read_feed(spark, data_dir))
+
+
+def privacy_safe_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey without rare combinations of personal details."""
+    return release.privacy_safe_release(read_responses(spark, data_dir))
+
+
 # DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 _ANSWER_COLUMNS = ("Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, "
@@ -136,7 +151,7 @@ FEED_RESENT_FILES_SQL = f"""
 WITH files AS (SELECT file_name, count(*) AS n, min(arrived_at) AS at FROM response_feed GROUP BY 1),
 pairs AS (
   SELECT o.file_name AS original_name, r.file_name AS resent_name, o.n AS original_rows, r.n AS resent_rows,
-         (epoch(r.at) - epoch(o.at))::BIGINT AS delay_seconds
+         (epoch_us(r.at) - epoch_us(o.at)) // 1000000 AS delay_seconds
   FROM files r JOIN files o ON r.file_name LIKE '%-resent.csv'
    AND o.file_name = left(r.file_name, length(r.file_name) - 11) || '.csv'),
 o_rows AS (SELECT p.resent_name, {_ALL_COLUMNS}, count(*) AS k FROM response_feed f
@@ -171,3 +186,23 @@ SELECT event_date, last_loaded_at, count(*) AS late_rows, count(DISTINCT file_na
 FROM feed LEFT JOIN last ON event_date IS NOT DISTINCT FROM day
 WHERE last_loaded_at IS NULL OR arrived_at > last_loaded_at GROUP BY 1, 2
 """
+
+FEED_DRIFT_REPORT_SQL = f"""
+WITH old AS (SELECT c, v FROM responses UNPIVOT INCLUDE NULLS (v FOR c IN ({_ANSWER_COLUMNS}))),
+new AS (SELECT c, v FROM response_feed UNPIVOT INCLUDE NULLS (v FOR c IN ({_ANSWER_COLUMNS}))),
+counts AS (SELECT c, v, count(*) FILTER (WHERE side = 0) AS a, count(*) FILTER (WHERE side = 1) AS b
+           FROM (SELECT *, 0 AS side FROM old UNION ALL SELECT *, 1 FROM new) GROUP BY c, v)
+SELECT c AS column_name,
+       sum(abs(a / (SELECT count(*) FROM responses) - b / (SELECT count(*) FROM response_feed))) / 2 AS distance,
+       count(*) FILTER (WHERE a = 0) AS unseen_values, coalesce(sum(b) FILTER (WHERE a = 0), 0)::BIGINT AS unseen_rows
+FROM counts GROUP BY c
+"""
+
+PRIVACY_SAFE_RELEASE_SQL = """
+WITH counted AS (SELECT *, count(*) OVER (PARTITION BY Gender, Country, Occupation, self_employed) AS same FROM responses),
+masked AS (SELECT * EXCLUDE ("Timestamp") REPLACE (
+             CASE WHEN same < 10 THEN '*' ELSE Occupation END AS Occupation,
+             CASE WHEN same < 10 THEN '*' ELSE self_employed END AS self_employed) FROM counted),
+again AS (SELECT *, count(*) OVER (PARTITION BY Gender, Country, same < 10) AS group_rows FROM masked)
+SELECT * EXCLUDE (same, group_rows) FROM again WHERE same >= 10 OR group_rows >= 10
+"""

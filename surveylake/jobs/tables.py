@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylake.plans import tables
+from surveylake.jobs import profiles
+from surveylake.plans import increments, star, tables
 from surveylake.plans.models import build_models
 from surveylake.session import fresh_name, fresh_path, use_utc
-from surveylake.sources.tables import read_responses
+from surveylake.sources.tables import read_feed, read_responses
 
 
 def _load(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -49,6 +50,18 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
                         f"{root}-fact")
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot, then add the arrived feed files to the raw table; returns the fact table."""
+    view, root = _load(spark, data_dir)
+    names = {"raw": view, "staging": fresh_name("staging"), "fact": fresh_name("fact")}
+    return increments.incremental_refresh(read_feed(spark, data_dir), names, f"{root}-added")
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store respondents and daily facts; returns the facts with their respondents."""
+    return star.star_schema_build(read_responses(spark, data_dir), fresh_name("respondents"), fresh_name("daily_facts"), fresh_path(spark, "star"))
+
+
 # DuckDB SQL stating what each job above returns, over the stored tables registered as views.
 
 _RAW = ('"Timestamp", Gender, Country, Occupation, self_employed, family_history, treatment, Days_Indoors, '
@@ -75,3 +88,7 @@ SELECT "Timestamp" AS created_at, Gender AS gender, Country AS country, Occupati
        mental_health_interview, care_options
 FROM responses
 """
+
+INCREMENTAL_REFRESH_SQL = MODEL_BUILD_SQL.replace("FROM responses", f"""
+FROM (SELECT {_RAW} FROM responses UNION ALL SELECT {_RAW} FROM ({profiles.FEED_WITHOUT_RESENT_SQL}))
+""")

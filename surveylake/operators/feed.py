@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveylake.functions.timestamps import utc_date
+from surveylake.functions.timestamps import seconds_between, utc_date
 from surveylake.schema import RAW_COLUMNS
 
 RESENT_SUFFIX = "-resent.csv"
@@ -47,7 +47,7 @@ def feed_resent_files(feed: DataFrame) -> DataFrame:
     return out.select(
         "original_name", "resent_name", "original_rows", "resent_rows",
         F.coalesce(F.col("same_rows"), F.lit(True)).alias("same_rows"),
-        (F.unix_seconds(F.col("_resent_at")) - F.unix_seconds(F.col("_original_at"))).alias("delay_seconds"),
+        F.floor(seconds_between(F.col("_resent_at"), F.col("_original_at"))).alias("delay_seconds"),
     )
 
 

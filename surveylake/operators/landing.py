@@ -16,8 +16,8 @@ from surveylake.sources.landing import header_fields
 
 MISSING_TEXTS = ("NA", "N/A", "NaN", "null", "NULL")
 BOOLEAN_TEXTS = ("True", "False", "true", "false", "TRUE", "FALSE")
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _raw_names() -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -121,15 +121,18 @@ def run_declared_checks(checks: Sequence[DeclaredCheck], targets: Mapping[str, C
 
     ``targets`` maps model names to tables; any other model is looked up in ``default`` (a
     table shared by several models, told apart by its group column). A check on a missing
-    column raises before any job runs.
+    column raises before any job runs. Without checks the report is empty.
     """
+    spark = SparkSession.active()
+    report = "check_id bigint, model string, column_name string, check_name string, failures bigint, passed boolean"
+    if not checks:
+        return spark.createDataFrame([], report)
     by_target: dict[int, tuple[CheckTarget, list[DeclaredCheck]]] = {}
     for c in checks:
         target = targets.get(c.model, default)
         if target is None:
             raise ValueError(f"check {c.check_id}: unknown model {c.model!r}")
         by_target.setdefault(id(target), (target, []))[1].append(c)
-    spark = next(iter(by_target.values()))[0].frame.sparkSession
     metrics = None
     for target, group in by_target.values():
         m = _metrics_for_table(target, group)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from surveylake.operators import landing as reports
 from surveylake.operators.quality import CheckTarget, DeclaredCheck, run_declared_checks
 from surveylake.plans.models import build_models, publish_staging
-from surveylake.plans.tables import load_raw_table, materialize_table, publish_view, quote
+from surveylake.plans.tables import load_raw_table, materialize_table, publish_parts, publish_view, published_parts, quote
 from surveylake.schema import RAW_COLUMNS, RAW_SCHEMA
 from surveylake.session import use_utc
 from surveylake.sources import landing
@@ -83,11 +83,11 @@ def raw_table_refresh(listing: DataFrame, lake_root: str, raw_name: str, run_id:
                       incoming: str = landing.INCOMING) -> DataFrame:
     """Landing files to a new lake snapshot, then to a new version of the raw table.
 
-    The raw view moves to the new version only when it is complete; with no input file the
+    The snapshot is published as ``<raw_name>_snapshot`` in place of the previous one. The raw view moves to the new version only when it is complete; with no input file the
     run fails before anything is written.
     """
     run_id = run_id or new_run_id()
-    snapshot = lake_snapshot(listing, lake_root, run_id, incoming)
+    snapshot = lake_snapshot(listing, lake_root, run_id, incoming, name=f"{raw_name}_snapshot")
     return load_raw_table(snapshot, raw_name, f"{lake_root.rstrip('/')}/raw", run_id)
 
 
@@ -124,9 +124,9 @@ def full_refresh(listing: DataFrame, lake_root: str, names: dict[str, str],
                                    f"{root}/checks/run={run_id}")
     if "snapshot" in names:
         publish_view(spark, names["snapshot"], f"SELECT * FROM parquet.`{root}/snapshot/run={run_id}`")
-    publish_view(spark, names["raw"], f"SELECT * FROM {quote(f"{coming['raw']}__{run_id}")}")
+    publish_parts(spark, names["raw"], published_parts(spark, coming["raw"]))
     publish_staging(spark, names["raw"], names["staging"])
-    return RefreshResult(publish_view(spark, names["fact"], f"SELECT * FROM {quote(stored_fact)}"), report)
+    return RefreshResult(publish_parts(spark, names["fact"], [stored_fact]), report)
 
 
 def refresh_day_diff(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:

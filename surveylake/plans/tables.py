@@ -19,6 +19,9 @@ from surveylake.schema import EVENT_DATE, RAW_COLUMNS, RAW_TABLE_SCHEMA
 from surveylake.session import fresh_name, fresh_path, session_settings, use_utc
 
 
+_PARTS = "surveylake.parts"
+
+
 class EmptySnapshotError(ValueError):
     """A load was given no rows; loading it would empty the table."""
 
@@ -70,6 +73,24 @@ def publish_view(spark: SparkSession, view: str, sql_body: str) -> DataFrame:
     return spark.table(view)
 
 
+def publish_parts(spark: SparkSession, view: str, parts: list[str]) -> DataFrame:
+    """Publish ``view`` as the rows of all ``parts`` (tables of equal columns) and remember their names.
+
+    One catalog statement does both, so readers and later runs see either the old parts or the new ones.
+    """
+    body = " UNION ALL ".join(f"SELECT * FROM {quote(part)}" for part in parts)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(view)} TBLPROPERTIES ('{_PARTS}' = '{','.join(parts)}') AS {body}")
+    return spark.table(quote(view))
+
+
+def published_parts(spark: SparkSession, view: str) -> list[str]:
+    """The tables whose rows ``view`` shows; none when it is not published yet."""
+    if not spark.catalog.tableExists(view):
+        return []
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote(view)}").collect()}
+    return properties[_PARTS].split(",") if _PARTS in properties else []
+
+
 def load_raw_table(snapshot: DataFrame, name: str, root: str, run_id: str | None = None) -> DataFrame:
     """Load ``snapshot`` as a new version of the raw table and publish it as view ``name``.
 
@@ -84,7 +105,7 @@ def load_raw_table(snapshot: DataFrame, name: str, root: str, run_id: str | None
     version = f"{name}__{run_id}"
     ensure_raw_table(spark, version, f"{root.rstrip('/')}/{run_id}")
     truncate_load(snapshot, version)
-    return publish_view(spark, name, f"SELECT * FROM {quote(version)}")
+    return publish_parts(spark, name, [version])
 
 
 def materialize_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ RAW = ["Timestamp", "Gender", "Country", "Occupation", "self_employed", "family_
        "Days_Indoors", "Growing_Stress", "Changes_Habits", "Mental_Health_History", "Mood_Swings",
        "Coping_Struggles", "Work_Interest", "Social_Weakness", "mental_health_interview", "care_options"]
 
-_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})( (\d{2}):(\d{2}):(\d{2})|T(\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d{2})?)$")
+_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d{2})?\Z")
 _US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$")
 
 
@@ -27,11 +27,8 @@ def load_timestamp(text):
     m = _ISO.match(text)
     if not m:
         return None
-    y, mo, d = int(m.group(1)), int(m.group(2)), int(m.group(3))
-    if m.group(5):
-        h, mi, s, zone = int(m.group(5)), int(m.group(6)), int(m.group(7)), None
-    else:
-        h, mi, s, zone = int(m.group(8)), int(m.group(9)), int(m.group(10)), m.group(11)
+    y, mo, d, h, mi, s = (int(m.group(i)) for i in range(1, 7))
+    zone = m.group(7)
     try:
         value = dt.datetime(y, mo, d, h, mi, s)
     except ValueError:
