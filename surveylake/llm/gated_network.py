@@ -48,24 +48,25 @@ def cut_windows(texts: pa.Array) -> Windows:
     inside = place < n_words[text_of][:, None]
     numbers = np.append(which, len(first))
     place = np.where(inside, place + words.bounds[text_of][:, None], len(which))
-    return Windows(numbers[place].astype(np.int32), text_of, words.hashes[first], gram[at].astype(np.int64), bounds)
+    return Windows(numbers[place].astype(np.int32), text_of, words.hashes[first], gram[at].astype(np.uint16), bounds)
 
 
 def joined(parts: list[Windows]) -> Windows:
     """Windows of successive texts over one table of distinct words."""
     _, first, which = np.unique(np.concatenate([p.word_hash for p in parts]), return_index=True, return_inverse=True)
-    words, texts, done, n_texts = [], [], 0, 0
+    words, texts = np.empty((sum(len(p.words) for p in parts), WINDOW), np.int32), []
+    row, done, n_texts = 0, 0, 0
     for p in parts:
         numbers = np.append(which[done:done + len(p.word_hash)], len(first)).astype(np.int32)
-        words.append(numbers[p.words])
+        np.take(numbers, p.words, out=words[row:row + len(p.words)], mode="clip")
         texts.append(p.text_of + n_texts)
-        done, n_texts = done + len(p.word_hash), n_texts + int(p.text_of[-1]) + 1
+        row, done, n_texts = row + len(p.words), done + len(p.word_hash), n_texts + int(p.text_of[-1]) + 1
     buckets = np.concatenate([p.char_bucket for p in parts])
     length = np.concatenate([np.diff(p.char_bounds) for p in parts])
     start = (np.cumsum(length) - length)[first]
     bounds = np.concatenate([[0], np.cumsum(length[first])])
     at = np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], length[first])
-    return Windows(np.concatenate(words), np.concatenate(texts), np.concatenate([p.word_hash for p in parts])[first], buckets[at], bounds)
+    return Windows(words, np.concatenate(texts), np.concatenate([p.word_hash for p in parts])[first], buckets[at], bounds)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -38,13 +38,13 @@ def window_peaks(net: GatedNetwork, texts: pa.Array) -> np.ndarray:
     return peaks
 
 
-def train_network(texts: list[str], toxic: np.ndarray, seed: int = 0) -> GatedNetwork:
-    whole = pa.array(texts or [""], pa.string())
-    toxic = toxic if texts else np.zeros(1, int)
-    windows = joined([cut_windows(whole[a:b]) for a, b in blocks(whole, SHARD_BYTES)])
+def train_network(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> GatedNetwork:
+    if not len(texts):
+        texts, toxic = pa.array([""]), np.zeros(1, int)
+    windows = joined([cut_windows(texts[a:b]) for a, b in blocks(texts, SHARD_BYTES)])
     n_words = len(windows.word_hash)
     in_texts = np.zeros(n_words + 1, np.int64)
-    for a, b in itertools.pairwise([*np.searchsorted(windows.text_of, np.arange(0, len(whole), 64)), len(windows.text_of)]):
+    for a, b in itertools.pairwise([*np.searchsorted(windows.text_of, np.arange(0, len(texts), 64)), len(windows.text_of)]):
         pairs = np.unique(windows.words[a:b] + windows.text_of[a:b, None] * (n_words + 1))
         in_texts += np.bincount(pairs % (n_words + 1), minlength=n_words + 1)
     net = GatedNetwork(np.sort(windows.word_hash[in_texts[:n_words] >= MIN_TEXTS]), seed=seed)
@@ -54,7 +54,7 @@ def train_network(texts: list[str], toxic: np.ndarray, seed: int = 0) -> GatedNe
         rows = some
         if turn:
             logits = net.logits(windows)
-            peaks = np.full(len(whole), -np.inf)
+            peaks = np.full(len(texts), -np.inf)
             np.maximum.at(peaks, windows.text_of, logits)
             # The windows that decide, of all texts, and others of texts that are not toxic.
             decides = logits >= np.where(labels == 1, np.minimum(peaks[windows.text_of], 0), peaks[windows.text_of])
@@ -107,8 +107,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     # About as many rows as the sample has.
     sample = (docs.select(docs[f"`{doc_id}`"].alias("id"), docs[f"`{text}`"].alias("text")).dropna()
               .join(F.broadcast(known.filter(picked)), F.col("id") == F.col("of")))
-    rows = sorted(sample.filter("not calibrates").select("chance", "label", "text").collect())
-    net = train_network([r.text for r in rows], np.array([r.label for r in rows], int))
+    rows = sample.filter("not calibrates").select("chance", "label", "text").toArrow()
+    rows = rows.sort_by([(c, "ascending") for c in rows.column_names]).combine_chunks()
+    net = train_network(pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string()), rows["label"].to_numpy())
     shared = Shared(docs.sparkSession, net)
 
     def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
