@@ -55,3 +55,12 @@ def test_pipeline(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert result.columns == [*docs.columns, "copies"]
     assert 0 < result.count() < docs.count()
+
+
+def test_toxicity_of_held_out_stored_documents(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = toxicity.document_toxicity(spark, folder).filter("held_out").join(labels, "doc_id")
+    n = {(r.toxic, r.predicted): r["count"] for r in found.groupBy("toxic", "predicted").count().collect()}
+    assert n[1, 1] >= 0.8 * (n[1, 1] + n.get((1, 0), 0))
+    assert n[1, 1] >= 0.75 * (n[1, 1] + n.get((0, 1), 0))
