@@ -8,12 +8,13 @@ real folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveylake.operators import landing as reports
 from surveylake.operators.quality import CheckTarget, declared_checks
 from surveylake.plans import snapshot
 from surveylake.session import fresh_name, fresh_path, use_utc
-from surveylake.sources import landing
+from surveylake.sources import landing, split_csv
 from surveylake.sources.tables import read_feed, read_responses, read_table
 
 
@@ -37,6 +38,14 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.csv_scan_inferred(landing.csv_records(_listing(spark, data_dir)))
 
 
+def csv_split_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data record of the landing CSVs with the line on which it begins; large files are shared among workers."""
+    listing = _listing(spark, data_dir)
+    landing.require_inputs(listing)
+    records = split_csv.read_records(split_csv.listing_pieces(listing))
+    return records.where(F.col("record_number") > 0).select("file_name", "record_number", "first_line", "fields")
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing CSV's header compared with the fixed 17-column schema."""
     files = landing.parse_files(landing.csv_inputs(_listing(spark, data_dir)))

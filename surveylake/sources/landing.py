@@ -70,6 +70,11 @@ def _with_kind(listing: DataFrame, incoming: str) -> DataFrame:
                           ((kind != "other") & directly_under).alias("selected"))
 
 
+def selected_objects(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
+    """The objects that the load reads, with their file name and kind."""
+    return _with_kind(listing, incoming).where("selected")
+
+
 def classify(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
     """Every landing object with its file name, kind (csv, zip, other; suffix case-sensitive),
     whether the load reads it (a csv or zip directly under ``incoming``) and its size."""
@@ -115,7 +120,7 @@ def csv_inputs(listing: DataFrame, incoming: str = INCOMING, spread: int | None
     listing that arrives in few partitions (few large row groups, or many small files packed
     together) would otherwise be parsed by few tasks.
     """
-    chosen = _with_kind(listing, incoming).where("selected")
+    chosen = selected_objects(listing, incoming)
     plain = chosen.where(F.col("kind") == "csv").select(
         F.col("path").alias("source_path"), "file_name", "content")
     members = (archive_members(chosen.where(F.col("kind") == "zip"), with_content=True)
