@@ -97,5 +97,5 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: rows of the current snapshot against rows of the incoming landing files."""
-    incoming = landing.read_survey_csv(_listing(spark, data_dir))
+    incoming = split_csv.read_survey_csv(_listing(spark, data_dir))
     return snapshot.refresh_day_diff(read_responses(spark, data_dir), incoming)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.functions.timestamps import seconds_between, utc_date
@@ -16,6 +16,20 @@ def combined_responses(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     return snapshot.select(*RAW_COLUMNS).unionByName(feed.select(*RAW_COLUMNS))
 
 
+def original_name(name: Column) -> Column:
+    """The name of the file that a ``-resent.csv`` file repeats; NULL for other files."""
+    return F.when(name.endswith(RESENT_SUFFIX), F.concat(F.left(name, F.length(name) - len(RESENT_SUFFIX)), F.lit(".csv")))
+
+
+def file_signatures(feed: DataFrame) -> DataFrame:
+    """Per file: its row count and an order-free sum over its rows. Signatures of parts of a file add up.
+
+    Files with equal rows have equal signatures. Other files may, so equal ones remain to be compared.
+    """
+    return feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.sum(F.xxhash64(*RAW_COLUMNS).cast("decimal(20,0)")).alias("signature"))
+
+
 def feed_resent_files(feed: DataFrame) -> DataFrame:
     """Files delivered again under ``<name>-resent.csv``, and whether the second delivery
     holds the same multiset of survey rows as the first.
@@ -24,10 +38,9 @@ def feed_resent_files(feed: DataFrame) -> DataFrame:
     NULL), so the comparison is exact and distributed; only files that form a pair take part.
     """
     name = F.col("file_name")
-    base = F.concat(F.expr(f"left(file_name, length(file_name) - {len(RESENT_SUFFIX)})"), F.lit(".csv"))
     files = feed.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.min("arrived_at").alias("arrived_at"))
     resent = files.where(name.endswith(RESENT_SUFFIX)).select(
-        F.col("file_name").alias("resent_name"), base.alias("original_name"),
+        F.col("file_name").alias("resent_name"), original_name(name).alias("original_name"),
         F.col("rows").alias("resent_rows"), F.col("arrived_at").alias("_resent_at"))
     original = files.select(F.col("file_name").alias("original_name"), F.col("rows").alias("original_rows"),
                             F.col("arrived_at").alias("_original_at"))

@@ -20,7 +20,7 @@ from surveylake.plans.models import build_models, publish_staging
 from surveylake.plans.tables import load_raw_table, materialize_table, publish_parts, publish_view, published_parts, quote
 from surveylake.schema import RAW_COLUMNS, RAW_SCHEMA
 from surveylake.session import use_utc
-from surveylake.sources import landing
+from surveylake.sources import landing, split_csv
 
 
 def new_run_id() -> str:
@@ -47,7 +47,7 @@ def lake_snapshot(listing: DataFrame, lake_root: str, run_id: str | None = None,
     landing.require_inputs(listing, incoming)
     run_id = run_id or new_run_id()
     uri = f"{lake_root.rstrip('/')}/snapshot/run={run_id}"
-    rows = write_snapshot(landing.read_survey_csv(listing, incoming), uri)
+    rows = write_snapshot(split_csv.read_survey_csv(listing, incoming), uri)
     return publish_view(listing.sparkSession, name, f"SELECT * FROM parquet.`{uri}`") if name else rows
 
 

@@ -11,8 +11,8 @@ member per Arrow batch. Everything after that runs in the JVM: the text is cut i
 and fields by regular expressions that follow RFC 4180 (quoted fields may hold commas,
 doubled quotes and line breaks; lines end in LF or CRLF), so no Python touches a record.
 
-A CSV text cannot be split between tasks without knowing where quoted sections start, so a
-file is the unit of parallelism, as it is for Spark's own multi-line CSV reader.
+The reports here treat a file as one text in one task. Loads read through
+:mod:`surveylake.sources.split_csv`, which shares large files among tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.timestamps import parse_load_timestamp
 from surveylake.schema import RAW_COLUMNS
-from surveylake.session import use_utc
 
 INCOMING = "landing/incoming"
 
@@ -223,9 +222,3 @@ def bind_raw(records: DataFrame) -> DataFrame:
     cols = [parse_load_timestamp(F.get(fields, 0)).alias(RAW_COLUMNS[0])]
     cols += [F.get(fields, i).alias(c) for i, c in enumerate(RAW_COLUMNS) if i > 0]
     return records.where(F.col("record_number") > 0).select(*cols)
-
-
-def read_survey_csv(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
-    """The survey rows of every landing CSV and zipped CSV under the fixed schema."""
-    use_utc(listing.sparkSession)
-    return bind_raw(csv_records(listing, incoming))

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylake.sources.landing import INCOMING, file_name, record_fields, selected_objects
+from surveylake.session import use_utc
+from surveylake.sources.landing import INCOMING, bind_raw, file_name, record_fields, selected_objects
 
 PIECE_BYTES = 8 << 20
 PIECE_SCHEMA = "source_path string, file_name string, member int, begin bigint, data binary"
@@ -233,3 +234,9 @@ def read_records(pieces: DataFrame, tasks: int | None = None) -> DataFrame:
     records = whole.select(*columns, F.col("text").cast("string").alias("text")).unionByName(
         joined.select(*columns, F.array_join("parts.text", "").alias("text")))
     return records.select(*columns, record_fields(F.regexp_replace("text", r"\r\z", "")).alias("fields"))
+
+
+def read_survey_csv(listing: DataFrame, incoming: str = INCOMING) -> DataFrame:
+    """The survey rows of every landing CSV and zipped CSV under the fixed schema."""
+    use_utc(listing.sparkSession)
+    return bind_raw(read_records(listing_pieces(listing, incoming)))

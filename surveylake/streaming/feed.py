@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.answers import gap_counts
 from surveylake.functions.timestamps import parse_load_timestamp, seconds_between, utc_date
+from surveylake.operators.feed import feed_resent_files, file_signatures, original_name
 from surveylake.schema import EVENT_DATE, FEED_SCHEMA, RAW_COLUMNS
 from surveylake.session import session_settings, use_utc
 
@@ -168,6 +169,48 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*RAW_COLUMNS, EVENT_DATE)
 
 
+def run_guard(feed: DataFrame, root: str, until_drained: bool = True):
+    """Keep arriving feed rows below ``root``, with a small signature of each batch's part of each file.
+
+    Each batch has folders of its own, which a repeated batch writes anew, so no row is lost or doubled.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = f"{root}/rows/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(rows)
+        stored = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(rows)
+        file_signatures(stored).write.mode("overwrite").parquet(f"{root}/signatures/batch={batch_id}")
+
+    writer = feed.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write)
+    if until_drained:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if until_drained:
+        query.awaitTermination()
+    return query
+
+
+def read_guarded(spark: SparkSession, root: str) -> DataFrame:
+    """The rows kept so far, without those of resent files that repeat their original exactly.
+
+    Signatures tell which resent files may be repeats, whenever their originals came. Only the rows of
+    those pairs are then compared.
+    """
+    rows = spark.read.schema(FEED_SCHEMA).parquet(f"{root}/rows").select(*FEED_SCHEMA.fieldNames())
+    files = spark.read.parquet(f"{root}/signatures").groupBy("file_name").agg(
+        F.sum("rows").alias("rows"), F.sum("signature").alias("signature"))
+    resent = files.select(F.col("file_name").alias("resent_name"), original_name(F.col("file_name")).alias("file_name"),
+                          "rows", "signature")
+    alike = resent.join(files, ["file_name", "rows", "signature"]).select(F.explode(F.array("file_name", "resent_name")).alias("file_name"))
+    repeats = feed_resent_files(rows.join(alike, "file_name", "left_semi")).where("same_rows")
+    return rows.join(repeats.select(F.col("resent_name").alias("file_name")), "file_name", "left_anti")
+
+
+def live_resent_guard(spark: SparkSession, inbox: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the inbox and return the feed without exact repeats of files delivered twice."""
+    run_guard(read_feed_stream(spark, inbox, max_files_per_trigger), root)
+    return read_guarded(spark, root)
+
+
 def live_indicators(spark: SparkSession, inbox: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the inbox into the per-day treatment-gap counts and return the published result."""
     stream = read_feed_stream(spark, inbox, max_files_per_trigger)

@@ -10,7 +10,7 @@ from surveylake.operators.quality import DeclaredCheck
 from surveylake.plans import snapshot
 from surveylake.schema import FACT_COLUMNS, RAW_COLUMNS
 from surveylake.session import fresh_name
-from surveylake.sources import landing
+from surveylake.sources import landing, split_csv
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -87,7 +87,7 @@ def test_named_snapshot_holds_one_run(spark, scratch):
 
 def test_long_file_with_stray_quotes(spark, scratch):
     lines = [f'2025-03-01 10:00:00,Male,Chile,5" tall {i}' if i % 2 else f'2025-03-01 10:00:00,Male,"Pe""ru, {i}\n"' for i in range(200_000)]
-    rows = landing.read_survey_csv(_listing(spark, {"landing/incoming/a.csv": _csv(*lines)}))
+    rows = split_csv.read_survey_csv(_listing(spark, {"landing/incoming/a.csv": _csv(*lines)}))
     assert rows.count() == 200_000
     assert rows.where("Occupation = '5\" tall 7'").count() == 1
     assert rows.where("startswith(Country, 'Pe\"ru, ')").count() == 100_000

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from surveylake.operators.feed import feed_without_resent
 from surveylake.schema import FEED_SCHEMA
 from surveylake.streaming import feed as streams
 
@@ -118,3 +119,25 @@ def test_csv_uploads_follow_the_load_rules(spark, tmp_path):
     assert set(found) == {"Pe\nru", "Chile"}
     assert found["Chile"].Timestamp is None and found["Pe\nru"].Timestamp == dt.datetime(2025, 3, 1, 10)
     assert found["Chile"].file_name.endswith("/in box/upload a+1.csv") and found["Chile"].Occupation is None
+
+
+def test_guard_recognises_repeats_across_restarts(spark, scratch):
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "job")
+    os.makedirs(inbox)
+    first, second, third, repeat = FILES
+    changed = ("inbox/2025-03-04/upload-b-2-resent.csv", dt.datetime(2025, 3, 4), second[2][:2] + [(None, None, "No", "No")])
+    again = (repeat[0].replace("-resent", "-resent-resent"), dt.datetime(2025, 3, 5), repeat[2])
+    orphan = ("inbox/2025-03-05/upload-z-resent.csv", dt.datetime(2025, 3, 5, 1), first[2])
+    same_folder = (first[0].replace(".csv", "-resent.csv"), dt.datetime(2025, 3, 6), first[2])
+    # The last repeat comes in two batches, with another arrival time and order of rows.
+    halves = [same_folder[:2] + (first[2][2:],), (same_folder[0], dt.datetime(2025, 3, 7), first[2][1::-1])]
+    arrived = []
+    for files in ([first, second, third, repeat], [changed, again, orphan, halves[0]], halves[1:]):
+        _drop_files(spark, inbox, files)
+        arrived += files
+        for _ in range(2):
+            found = streams.live_resent_guard(spark, inbox + "/*", root, 1)
+            expected = feed_without_resent(_feed_frame(spark, arrived))
+            assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert found.where(F.col("file_name").isin(same_folder[0], again[0])).isEmpty()
+    assert found.count() == sum(len(f[2]) for f in arrived) - 6
