@@ -16,19 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylake.llm.shared import Shared
 from surveylake.llm.words import blocks, code_points, text_bytes
 from surveylake.sources.tables import read_table
 
-SAMPLE_TEXTS = 64
-SAMPLE_CHARS = 256  # from each text
+SAMPLE_TEXTS = 16  # per language, whole
 PIECE = 512
 UNKNOWN = "und"
-_WIDTH = 64  # symbols: 0 no letter, 1 rare letter, 2.. frequent letters, 63 padding
+_WIDTH = 64  # symbols: 0 no letter, 1 letter that the language's sample lacks, 2 rare letter, 3.. frequent letters, 63 padding
 _PADDING = 63
+_NO_POINT = 0x110000  # stands for padding among code points
 
 
 class SuffixAutomaton:
@@ -67,18 +67,20 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        letters = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-        self.symbols = np.zeros(0x110000, np.uint8)
-        self.symbols[[p for p in range(0x110000) if chr(p).isalpha()]] = 1
-        for i, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:_PADDING - 2]):
-            for form in {letter, letter.upper()}:
-                if len(form) == 1:
-                    self.symbols[ord(form)] = i + 2
+        is_letter = np.zeros(_NO_POINT + 1, np.uint8)
+        is_letter[[p for p in range(_NO_POINT) if chr(p).isalpha()]] = 1
+        is_letter[_NO_POINT] = _PADDING
+        self.symbols = np.repeat(is_letter[None], max(len(samples), 1), axis=0)
         tables, self.start, size = [], [], 0
         self.weight = np.zeros(len(self.languages))
         for i, language in enumerate(self.languages):
             text = "\n".join(samples[language])
-            automaton = SuffixAutomaton(self.symbols[[ord(c) for c in text]].tolist())
+            letters = Counter(c for c in text.lower() if c.isalpha())
+            for rank, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))):
+                for form in {letter, letter.upper()}:
+                    if len(form) == 1:
+                        self.symbols[i, ord(form)] = rank + 3 if rank + 3 < _PADDING else 2
+            automaton = SuffixAutomaton(self.symbols[i, [ord(c) for c in text]].tolist())
             # Entry: next state times two, plus one if a phrase ends before this symbol.
             table = np.ones((len(automaton.next), _WIDTH), np.int32)
             for symbol, state in automaton.next[0].items():
@@ -97,25 +99,25 @@ class LanguageModel:
         """Language and score of every text."""
         data, offsets = text_bytes(texts)
         points, at = code_points(data)
-        symbols = self.symbols[points]
         bounds = np.searchsorted(at, offsets)
-        letters = np.concatenate([[0], np.cumsum(symbols > 0)])
+        letters = np.concatenate([[0], np.cumsum(self.symbols[0, points] > 0)])
         known = np.diff(letters[bounds]) > 0
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         n_pieces = -(-np.diff(bounds) // PIECE)
         text_of = np.repeat(np.arange(len(texts)), n_pieces)
         row = np.repeat(np.cumsum(n_pieces) - n_pieces, np.diff(bounds))
-        place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-        grid = np.full((len(text_of), PIECE), _PADDING, np.uint8)
-        grid[row + place // PIECE, place % PIECE] = symbols
-        state = np.repeat(np.array(self.start, np.int32)[:, None], len(text_of), axis=1)
-        phrases = np.zeros(state.shape, np.int32)
-        for column in np.ascontiguousarray(grid.T):
-            state = self.table[state * _WIDTH + column]
-            phrases += state & 1
-            state >>= 1
-        cost = np.stack([np.bincount(text_of, p, len(texts)) for p in phrases]) + 1
+        place = np.arange(len(points)) - np.repeat(bounds[:-1], np.diff(bounds))
+        grid = np.full((PIECE, len(text_of)), _NO_POINT, np.int32)
+        grid[place % PIECE, row + place // PIECE] = points
+        cost = np.ones((len(self.languages), len(texts)))
+        for i, start in enumerate(self.start):
+            state, phrases = np.full(len(text_of), start, np.int32), np.zeros(len(text_of), np.int32)
+            for column in grid:
+                state = self.table[state * _WIDTH + self.symbols[i, column]]
+                phrases += state & 1
+                state >>= 1
+            cost[i] += np.bincount(text_of, phrases, len(texts))
         cost *= self.weight[:, None]
         best = np.argmin(cost, axis=0)
         ranked = np.sort(cost, axis=0)
@@ -124,22 +126,23 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit on up to ``SAMPLE_TEXTS`` pieces of ``SAMPLE_CHARS`` characters per language.
+    """Fit on up to ``SAMPLE_TEXTS`` whole texts per language.
 
-    The pieces come from texts and places picked by hash. Rows without text or language are left out.
+    Of a few times as many different texts, picked by hash, those of middling length are taken, so that
+    neither scraps nor single giants stand for a language. Rows without text or language are left out.
     """
     source = labelled.select(labelled[f"`{text}`"].alias("text"), labelled[f"`{lang}`"].alias("lang")).dropna()
-    counts = source.groupBy("lang").count()
-    # A few times more texts than needed are looked at, so that enough are found.
-    chance = (F.xxhash64("text").bitwiseAND((1 << 53) - 1) / (1 << 53)).alias("chance")
-    begin = F.pmod(F.hash("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    picked = (source.select("lang", chance, F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("piece"))
-              .join(F.broadcast(counts), "lang").filter(F.col("chance") * F.col("count") < 4 * SAMPLE_TEXTS)
-              .select("lang", "chance", "piece").collect())
+    source = source.withColumn("hash", F.xxhash64("text"))
+    counts = source.select("lang", "hash").distinct().groupBy("lang").count()
+    chance = F.col("hash").bitwiseAND((1 << 53) - 1) / (1 << 53)
+    picked = (source.join(F.broadcast(counts), "lang").filter(chance * F.col("count") < 4 * SAMPLE_TEXTS)
+              .dropDuplicates(["lang", "hash"]))
+    by_length = Window.partitionBy("lang").orderBy(F.length("text"), "hash")
+    place = F.row_number().over(by_length) - F.floor((F.count("*").over(Window.partitionBy("lang")) - SAMPLE_TEXTS) / 2)
+    middle = picked.withColumn("place", place).filter(F.col("place").between(1, SAMPLE_TEXTS))
     samples: dict[str, list[str]] = {}
-    for row in sorted(picked):
-        if len(samples.setdefault(row.lang, [])) < SAMPLE_TEXTS:
-            samples[row.lang].append(row.piece)
+    for row in middle.select("lang", "text").sort("lang", "place").collect():
+        samples.setdefault(row.lang, []).append(row.text)
     return LanguageModel(samples)
 
 

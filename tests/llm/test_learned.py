@@ -64,3 +64,15 @@ def test_toxicity_of_held_out_stored_documents(spark, data_root):
     n = {(r.toxic, r.predicted): r["count"] for r in found.groupBy("toxic", "predicted").count().collect()}
     assert n[1, 1] >= 0.8 * (n[1, 1] + n.get((1, 0), 0))
     assert n[1, 1] >= 0.75 * (n[1, 1] + n.get((0, 1), 0))
+
+
+def test_languages_of_many_letters(spark):
+    random = np.random.default_rng(1)
+    # Made-up languages: two use 500 signs each, half of them shared, and one has Latin letters and long texts.
+    signs = {"aa": range(0x4E00, 0x4E00 + 500), "bb": range(0x4E00 + 250, 0x4E00 + 750), "cc": range(97, 123)}
+    rows = [(i, "".join(map(chr, random.choice(signs[lang], 3000 if lang == "cc" else 80))), lang)
+            for i in range(40) for lang in signs]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.filter("doc_id < 30"))
+    found = language.identify_language(docs.filter("doc_id >= 30"), model, keep=["lang"]).collect()
+    assert len(found) == 30 and all(r.row.lang == r.lang_pred for r in found)
