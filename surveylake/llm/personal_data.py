@@ -98,8 +98,8 @@ def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[
         while start > done and text[start - 1] not in _VALUE_ENDS:
             start -= 1
         done = _VALUE.match(text, start).end()
-        value = text[start:min(done, start + 256)].rstrip(".!?")
-        end = start + len(value) if done <= start + 256 else done
+        value = text[start:done].rstrip(".!?")
+        end = start + len(value)
         while next_taken < len(taken) and taken[next_taken][1] <= start:
             next_taken += 1
         free = next_taken == len(taken) or taken[next_taken][0] >= end

@@ -48,3 +48,10 @@ def test_archives_of_nothing(spark, no_docs, tmp_path):
     pages = no_docs.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), F.col("text").alias("html"))
     warc.write_archives(pages, str(tmp_path / "none"))
     assert warc.capture_history(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_long_values_are_judged_whole():
+    # Made-up values: only the last sign tells the second one from a key.
+    key = "Ab3dE5gH" * 60
+    votes = [next(personal_data._candidates(f"token={value} end", []))[2] % 3 for value in (key, key + "#x")]
+    assert votes == [1, 2]
