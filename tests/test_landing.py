@@ -12,7 +12,7 @@ import pytest
 
 from surveylake.operators import landing as reports
 from surveylake.plans import snapshot
-from surveylake.sources import landing
+from surveylake.sources import landing, split_csv
 from tests import plain_landing as ref
 
 
@@ -160,7 +160,7 @@ def test_csv_edge_cases(spark, scratch):
     listing = _listing_of(spark, {"landing/incoming/edge one.csv": text.encode(),
                                   "landing/incoming/sub/skip.csv": text.encode(),
                                   "landing/incoming/skip.CSV": text.encode()})
-    rows = landing.read_survey_csv(listing).collect()
+    rows = split_csv.read_survey_csv(listing).collect()
     assert len(rows) == 5
     by_country = {r.Country: r for r in rows}
     assert by_country["France"].Timestamp == dt.datetime(2014, 8, 27, 11, 29, 31)
@@ -188,7 +188,7 @@ def test_zip_members_are_read(spark, scratch):
         z.writestr("inner/part_b.csv", header + "\n,Female,Chile\n")
         z.writestr("NOTES.txt", "not data")
     listing = _listing_of(spark, {"landing/incoming/survey-archive-1.zip": buf.getvalue()})
-    rows = sorted((r.Gender, r.Country) for r in landing.read_survey_csv(listing).collect())
+    rows = sorted((r.Gender, r.Country) for r in split_csv.read_survey_csv(listing).collect())
     assert rows == [("Female", "Chile"), ("Male", "Kenya")]
     names = sorted(r.file_name for r in reports.landing_verification(
         landing.parse_files(landing.csv_inputs(listing))).collect())
