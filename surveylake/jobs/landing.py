@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators import landing as reports
 from surveylake.operators.quality import CheckTarget, declared_checks
-from surveylake.plans import snapshot
+from surveylake.plans import retention, snapshot
 from surveylake.session import fresh_name, fresh_path, use_utc
 from surveylake.sources import landing, split_csv
 from surveylake.sources.tables import read_feed, read_responses, read_table
@@ -79,6 +79,18 @@ def lake_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.lake_snapshot(_listing(spark, data_dir), fresh_path(spark, "lake"), name=fresh_name("snapshot"))
 
 
+def repaired_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing rows with swapped columns, month/day/year times and odd spellings put right, as their own snapshot."""
+    return snapshot.repaired_snapshot(_listing(spark, data_dir), read_table(spark, data_dir, "answer_mappings"), fresh_path(spark, "lake"))
+
+
+def refresh_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh for each month of landed files, keeping the two newest versions; returns what became of each."""
+    database = fresh_name("refreshes")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_path(spark, 'refreshes')}'")
+    return retention.refresh_by_month(_listing(spark, data_dir), database)
+
+
 def raw_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files to the snapshot to the day-partitioned raw table."""
     return snapshot.raw_table_refresh(_listing(spark, data_dir), fresh_path(spark, "lake"), fresh_name("raw"))

@@ -69,6 +69,11 @@ def late_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_reconciliation(read_feed(spark, data_dir), read_table(spark, data_dir, "partition_loads"))
 
 
+def dashboard_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long arrived answers wait until a load brings them to the dashboards, per arrival day."""
+    return feed.dashboard_delay(read_feed(spark, data_dir), read_table(spark, data_dir, "partition_loads"))
+
+
 def feed_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files delivered twice, and whether the second delivery repeats the first."""
     return feed.feed_resent_files(read_feed(spark, data_dir))
@@ -187,6 +192,18 @@ FROM feed LEFT JOIN last ON event_date IS NOT DISTINCT FROM day
 WHERE last_loaded_at IS NULL OR arrived_at > last_loaded_at GROUP BY 1, 2
 """
 
+DASHBOARD_DELAY_SQL = """
+WITH feed AS (SELECT CAST(("Timestamp" AT TIME ZONE 'UTC') AS DATE) AS day, arrived_at FROM response_feed),
+next AS (SELECT f.day, f.arrived_at, min(loaded_at) AS seen_at FROM (SELECT DISTINCT * FROM feed) f
+         LEFT JOIN partition_loads l ON l.event_date IS NOT DISTINCT FROM f.day AND loaded_at >= f.arrived_at GROUP BY 1, 2),
+waits AS (SELECT CAST((f.arrived_at AT TIME ZONE 'UTC') AS DATE) AS arrival_date,
+                 (epoch_us(seen_at) - epoch_us(f.arrived_at)) / 1e6 AS delay
+          FROM feed f JOIN next n ON f.day IS NOT DISTINCT FROM n.day AND f.arrived_at = n.arrived_at)
+SELECT arrival_date, count(*) AS feed_rows, count(delay) AS visible_rows, quantile_disc(delay, 0.5) AS p50,
+       quantile_disc(delay, 0.9) AS p90, max(delay) AS longest
+FROM waits GROUP BY 1
+"""
+
 FEED_DRIFT_REPORT_SQL = f"""
 WITH old AS (SELECT c, v FROM responses UNPIVOT INCLUDE NULLS (v FOR c IN ({_ANSWER_COLUMNS}))),
 new AS (SELECT c, v FROM response_feed UNPIVOT INCLUDE NULLS (v FOR c IN ({_ANSWER_COLUMNS}))),

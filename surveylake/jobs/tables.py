@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveylake.jobs import profiles
-from surveylake.plans import increments, star, tables
+from surveylake.operators.feed import combined_responses
+from surveylake.plans import corrections, increments, star, tables
 from surveylake.plans.models import build_models
 from surveylake.session import fresh_name, fresh_path, use_utc
 from surveylake.sources.tables import read_feed, read_responses
@@ -57,6 +59,15 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.incremental_refresh(read_feed(spark, data_dir), names, f"{root}-added")
 
 
+def upload_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load snapshot and feed, then take back the answers that uploader 07 delivered; returns the raw table."""
+    use_utc(spark)
+    feed, root = read_feed(spark, data_dir), fresh_path(spark, "raw")
+    names = {k: fresh_name(k) for k in ("raw", "staging", "fact")}
+    tables.load_raw_table(combined_responses(read_responses(spark, data_dir), feed), names["raw"], root)
+    return corrections.recall_files(feed.where(F.col("file_name").contains("/upload-07-")), names, f"{root}-recalled")
+
+
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store respondents and daily facts; returns the facts with their respondents."""
     return star.star_schema_build(read_responses(spark, data_dir), fresh_name("respondents"), fresh_name("daily_facts"), fresh_path(spark, "star"))
@@ -89,6 +100,11 @@ SELECT "Timestamp" AS created_at, Gender AS gender, Country AS country, Occupati
 FROM responses
 """
 
+UPLOAD_RECALL_SQL = f"""
+{WAREHOUSE_LOAD_SQL} UNION ALL {WAREHOUSE_LOAD_SQL.replace("FROM responses", "FROM response_feed")}
+WHERE NOT contains(file_name, '/upload-07-')
+"""
+
 INCREMENTAL_REFRESH_SQL = MODEL_BUILD_SQL.replace("FROM responses", f"""
 FROM (SELECT {_RAW} FROM responses UNION ALL SELECT {_RAW} FROM ({profiles.FEED_WITHOUT_RESENT_SQL}))
 """)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylake.functions.timestamps import seconds_between, utc_date
@@ -78,6 +78,29 @@ def late_feed_reconciliation(feed: DataFrame, loads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"), F.count_distinct("file_name").alias("late_files"))
 
 
+def dashboard_delay(feed: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per arrival day: how long its rows waited until a load of their day partition made them visible.
+
+    A row becomes visible with the first load of its partition (NULL partition included) that is not before its
+    arrival. ``p50`` and ``p90`` are the smallest delays within which that share of the visible rows appeared.
+    Rows that arrived together for one partition are counted before anything is put in order.
+    """
+    arrived = feed.groupBy(utc_date(F.col("Timestamp")).alias("event_date"), F.col("arrived_at").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    done = loads.where(F.col("loaded_at").isNotNull()).select("event_date", F.col("loaded_at").alias("at")).distinct()
+    both = arrived.withColumn("load", F.lit(None).cast("timestamp")).unionByName(done.withColumns({"n": F.lit(0), "load": F.col("at")}))
+    # From the latest time back, the smallest load so far is the next one. Equal times count as seen.
+    visible = F.min("load").over(Window.partitionBy("event_date").orderBy(F.desc("at")))
+    waits = (both.withColumn("delay", seconds_between(visible, F.col("at"))).where("n > 0")
+             .groupBy(utc_date(F.col("at")).alias("arrival_date"), "delay").agg(F.sum("n").alias("n")))
+    day = Window.partitionBy("arrival_date")
+    seen = F.when(F.col("delay").isNotNull(), F.col("n"))
+    waits = waits.withColumns({"seen": F.coalesce(F.sum(seen).over(day), F.lit(0)), "up_to": F.sum(seen).over(day.orderBy("delay"))})
+    return waits.groupBy("arrival_date").agg(
+        F.sum("n").alias("feed_rows"), F.max("seen").alias("visible_rows"),
+        *(F.min(F.when(F.col("up_to") * 100 >= F.col("seen") * q, F.col("delay"))).alias(f"p{q}") for q in (50, 90)),
+        F.max("delay").alias("longest"))
+
+
 def feed_without_resent(feed: DataFrame) -> DataFrame:
     """The feed without the rows of resent files that repeat their original exactly.
 

@@ -7,35 +7,23 @@ the previous version as it was.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveylake.plans.days import add_days, file_path, hand_on_lists, in_days
 from surveylake.plans.snapshot import new_run_id
-from surveylake.plans.tables import ensure_raw_table, materialize_table, publish_parts, published_parts, quote
+from surveylake.plans.tables import ensure_raw_table, publish_parts, published_parts, quote
 from surveylake.schema import EVENT_DATE, RAW_COLUMNS
 from surveylake.session import session_settings, use_utc
 
 TARGET_BYTES = 128 << 20
 
 
-def _file_path() -> Column:
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
 def _with_files(spark: SparkSession, parts: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [spark.table(quote(p)).select(
-        *RAW_COLUMNS, EVENT_DATE, _file_path().alias("file"), F.col("_metadata.file_size").alias("bytes")) for p in parts])
-
-
-def _add_days(spark: SparkSession, table: str, folders: dict[dt.date | None, str]) -> None:
-    """Let day partitions of ``table`` point to folders that exist already."""
-    days = [f"PARTITION ({EVENT_DATE} = {'NULL' if day is None else repr(str(day))}) LOCATION '{folder}'"
-            for day, folder in folders.items()]
-    if days:
-        spark.sql(f"ALTER TABLE {quote(table)} ADD {' '.join(days)}")
+        *RAW_COLUMNS, EVENT_DATE, file_path().alias("file"), F.col("_metadata.file_size").alias("bytes")) for p in parts])
 
 
 def publish_ingested(spark: SparkSession, table_path: str, name: str) -> DataFrame:
@@ -45,20 +33,15 @@ def publish_ingested(spark: SparkSession, table_path: str, name: str) -> DataFra
     """
     part = f"{name}__{new_run_id()}"
     rows = spark.read.parquet(table_path)
-    days = rows.groupBy(EVENT_DATE).agg(F.min(F.regexp_extract(_file_path(), "^(.*)/", 1)).alias("folder"),
+    days = rows.groupBy(EVENT_DATE).agg(F.min(F.regexp_extract(file_path(), "^(.*)/", 1)).alias("folder"),
                                         F.count(F.lit(1)).alias("rows")).collect()
     ensure_raw_table(spark, part, f"{table_path.rstrip('/')}-{part}")
-    _add_days(spark, part, {d[EVENT_DATE]: d.folder for d in days})
+    add_days(spark, part, {d[EVENT_DATE]: d.folder for d in days})
     if spark.table(quote(part)).count() != sum(d.rows for d in days):
         raise ValueError(f"{table_path} holds files of batches that never completed")
     return publish_parts(spark, name, [part])
 
 
-def _in_days(days: list) -> Column:
-    known = F.col(EVENT_DATE).isin([d for d in days if d is not None])
-    return known | F.col(EVENT_DATE).isNull() if None in days else known
-
-
 def merge_small_files(spark: SparkSession, name: str, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Merge the files of each day of raw table ``name`` into files of about ``target_bytes``.
 
@@ -86,18 +69,16 @@ def merge_small_files(spark: SparkSession, name: str, root: str, target_bytes: i
         run_id = new_run_id()
         version = f"{name}__{run_id}"
         ensure_raw_table(spark, version, f"{root.rstrip('/')}/merged-{run_id}")
-        chosen = rows.where(_in_days(small)).join(files.where(_in_days(small)).select("file", "bin"), "file")
+        chosen = rows.where(in_days(small)).join(files.where(in_days(small)).select("file", "bin"), "file")
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             chosen.repartition(EVENT_DATE, "bin").select(*RAW_COLUMNS, EVENT_DATE).write.insertInto(quote(version))
-        _add_days(spark, version, {d[EVENT_DATE]: d.folder for d in days if d[EVENT_DATE] not in small})
+        add_days(spark, version, {d[EVENT_DATE]: d.folder for d in days if d[EVENT_DATE] not in small})
         stored = _with_files(spark, [version]).groupBy(EVENT_DATE).agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files")).collect()
         if {(d[EVENT_DATE], d.rows) for d in stored} != {(d[EVENT_DATE], d.row_count) for d in days}:
             raise RuntimeError(f"{version} differs from the published rows")
         after = {d[EVENT_DATE]: d.files for d in stored}
-        lists = [spark.table(quote(f"{p}_files")) for p in parts if spark.catalog.tableExists(f"{p}_files")]
-        if lists:
-            materialize_table(reduce(DataFrame.unionByName, lists), f"{version}_files", f"{root.rstrip('/')}/merged-{run_id}-files")
+        hand_on_lists(spark, parts, version, f"{root.rstrip('/')}/merged-{run_id}")
         publish_parts(spark, name, [version])
     return spark.createDataFrame([(d[EVENT_DATE], d.row_count, d.files_before, after[d[EVENT_DATE]]) for d in days],
                                  f"{EVENT_DATE} date, row_count bigint, files_before bigint, files_after bigint")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveylake.operators import landing as reports
+from surveylake.operators.models import apply_answer_mappings
 from surveylake.operators.quality import CheckTarget, DeclaredCheck, run_declared_checks
 from surveylake.plans.models import build_models, publish_staging
 from surveylake.plans.tables import load_raw_table, materialize_table, publish_parts, publish_view, published_parts, quote
@@ -51,6 +52,18 @@ def lake_snapshot(listing: DataFrame, lake_root: str, run_id: str | None = None,
     return publish_view(listing.sparkSession, name, f"SELECT * FROM parquet.`{uri}`") if name else rows
 
 
+def repaired_snapshot(listing: DataFrame, mappings: DataFrame, lake_root: str, run_id: str | None = None,
+                      incoming: str = landing.INCOMING) -> DataFrame:
+    """The landing rows with columns bound by name, month/day/year times read and confirmed spellings applied.
+
+    They are stored as a snapshot of their own, ``<lake_root>/repaired/run=<run_id>``.
+    """
+    use_utc(listing.sparkSession)
+    landing.require_inputs(listing, incoming)
+    rows = landing.bind_by_name(split_csv.read_records(split_csv.listing_pieces(listing, incoming)))
+    return write_snapshot(apply_answer_mappings(rows, mappings), f"{lake_root.rstrip('/')}/repaired/run={run_id or new_run_id()}")
+
+
 @dataclass
 class StrictLoad:
     snapshot: DataFrame

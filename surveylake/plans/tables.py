@@ -34,14 +34,14 @@ def _ddl_columns() -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW_TABLE_SCHEMA.fields)
 
 
-def ensure_raw_table(spark: SparkSession, name: str, location: str) -> None:
+def ensure_raw_table(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the raw table, partitioned by the UTC day of Timestamp, unless it exists.
 
     An existing table and its rows are left alone. Rows without a Timestamp go to the NULL
-    day partition.
+    day partition. Without a location, the files lie in the table's database and go when it is dropped.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_ddl_columns()}) USING parquet "
-              f"PARTITIONED BY ({EVENT_DATE}) LOCATION '{location}'")
+              f"PARTITIONED BY ({EVENT_DATE})" + (f" LOCATION '{location}'" if location else ""))
 
 
 def with_event_date(snapshot: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.functions.timestamps import parse_load_timestamp
+from surveylake.functions.timestamps import parse_load_timestamp, repair_timestamp
 from surveylake.schema import RAW_COLUMNS
 
 INCOMING = "landing/incoming"
@@ -222,3 +222,19 @@ def bind_raw(records: DataFrame) -> DataFrame:
     cols = [parse_load_timestamp(F.get(fields, 0)).alias(RAW_COLUMNS[0])]
     cols += [F.get(fields, i).alias(c) for i, c in enumerate(RAW_COLUMNS) if i > 0]
     return records.where(F.col("record_number") > 0).select(*cols)
+
+
+def bind_by_name(records: DataFrame) -> DataFrame:
+    """Data records bound by their file's header to the 17 survey columns, with repaired timestamps.
+
+    Header names match without regard to case and surrounding white space, the first of equal ones counts,
+    and fields under other names or beyond the header are dropped. A column that header or record lacks is NULL.
+    ``records`` may have any number of rows a file: Spark splits a large file's side of the join.
+    """
+    file = ["source_path", "file_name"]
+    names = F.transform("fields", lambda f: F.lower(F.regexp_replace(f, r"(?U)^\s+|\s+\z", "")))
+    at = F.array(*[F.array_position(names, F.lit(c.lower())).cast("int") - 1 for c in RAW_COLUMNS])
+    headers = records.where(F.col("record_number") == 0).select(*file, at.alias("at"))
+    bound = records.where(F.col("record_number") > 0).join(headers, file)
+    cols = [F.get("fields", F.col("at")[i]) for i in range(len(RAW_COLUMNS))]
+    return bound.select(repair_timestamp(cols[0]).alias(RAW_COLUMNS[0]), *(x.alias(c) for x, c in zip(cols[1:], RAW_COLUMNS[1:])))
