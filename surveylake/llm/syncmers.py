@@ -52,7 +52,40 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
+def _matches(a: Column, b: Column) -> Column:
+    """Anchors that two texts share: the shift from the place in the first text to that in the second, and the place in the first.
+
+    Equal anchors meet by sorting. Those that a text repeats meet the nearest one of the other text.
+    """
+    def of_side(x: Column, side: int) -> Column:
+        return F.transform(x, lambda anchor, at: F.struct(anchor.alias("anchor"), at.alias("at"), F.lit(side).alias("side")))
+
+    def met(found: Column) -> Column:
+        def match(one: Column, i: Column) -> Column:
+            other = F.get(found, i + 1)
+            places = [F.when(one["side"] == side, one["at"]).otherwise(other["at"]) for side in (0, 1)]
+            return F.when((one["anchor"] == other["anchor"]) & (one["side"] != other["side"]),
+                          F.struct((places[1] - places[0]).alias("shift"), places[0].alias("at")))
+        return F.sort_array(F.array_compact(F.transform(found, match)))
+
+    return _let(F.sort_array(F.concat(of_side(a, 0), of_side(b, 1))), met)
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of common anchors among all distinct anchors of two texts (0 to 1); 1 for two empty texts."""
-    union = F.size(F.array_union(a, b))
-    return F.when(union == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / union)
+    """Share of the anchors of two texts that match by position (0 to 1); 1 for two empty texts.
+
+    A shared anchor matches if the one before or after it is shared at the same distance, so common phrases that
+    are scattered over both texts don't count. Both texts' beginnings are shared, and so are their ends.
+    """
+    def share(matches: Column) -> Column:
+        def in_place(match: Column, i: Column) -> Column:
+            before, after = F.get(matches, i - 1), F.get(matches, i + 1)
+            follows = (before["shift"] == match["shift"]) & (before["at"] == match["at"] - 1)
+            leads = (after["shift"] == match["shift"]) & (after["at"] == match["at"] + 1)
+            begins = (match["shift"] == 0) & (match["at"] == 0)
+            ends = (match["shift"] == F.size(b) - F.size(a)) & (match["at"] == F.size(a) - 1)
+            return F.coalesce(follows, F.lit(False)) | F.coalesce(leads, F.lit(False)) | begins | ends
+        placed = F.array_distinct(F.filter(matches, in_place)["at"])
+        return F.least(F.lit(1.0), 2 * F.size(placed) / (F.size(a) + F.size(b)))
+
+    return F.when(a == b, 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(_let(_matches(a, b), share))
