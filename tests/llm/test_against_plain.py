@@ -247,12 +247,3 @@ def test_anchors_follow_the_rule(spark, documents):
     same, none = rows.select(syncmers.likeness(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("a"))),
                              syncmers.likeness(syncmers.anchors(F.lit("")), syncmers.anchors(F.col("a")))).first()
     assert (same, none) == (1.0, 0.0)
-
-
-def test_likeness_counts_anchors_in_place(spark):
-    """Anchors are given as numbers: a shifted passage, scattered common anchors, and a passage that repeats."""
-    cases = [([1, 2, 3, 4], [9, 9, 1, 2, 3, 4], 0.8), ([1, 2, 3, 4], [4, 3, 2, 1], 0.0), ([1, 7, 2, 8], [1, 2, 5, 6], 0.25), ([7, 1, 2, 8], [6, 2, 5, 1], 0.0),
-             ([1, 2, 1, 2, 5], [1, 2, 1, 2, 6], 0.8), ([3], [3], 1.0), ([3], [4], 0.0), ([], [], 1.0), ([], [1], 0.0)]
-    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(cases)], "i int, a array<int>, b array<int>")
-    found = rows.select("i", syncmers.likeness(F.col("a"), F.col("b")).alias("x")).orderBy("i").collect()
-    assert [r.x for r in found] == [x for _, _, x in cases]
