@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.functions.packing import pack_texts, unpack_texts
 from surveylake.functions.timestamps import utc_date
 from surveylake.schema import EVENT_DATE, RAW_COLUMNS, RAW_TABLE_SCHEMA
 from surveylake.session import fresh_name, fresh_path, session_settings, use_utc
@@ -49,6 +50,15 @@ def with_event_date(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(*RAW_COLUMNS, utc_date(F.col("Timestamp")).alias(EVENT_DATE))
 
 
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Rows of the raw table with each day's rows together in few tasks, ready to be written.
+
+    Answers travel packed, and each task puts its rows in order of days while they are.
+    """
+    packed = pack_texts(rows.select(*RAW_COLUMNS, EVENT_DATE)).hint("rebalance", EVENT_DATE)
+    return unpack_texts(packed.sortWithinPartitions(EVENT_DATE)).select(*RAW_COLUMNS, EVENT_DATE)
+
+
 def truncate_load(snapshot: DataFrame, name: str) -> None:
     """Replace every partition of table ``name`` with ``snapshot``'s rows.
 
@@ -61,7 +71,7 @@ def truncate_load(snapshot: DataFrame, name: str) -> None:
     spark = snapshot.sparkSession
     if snapshot.limit(1).count() == 0:
         raise EmptySnapshotError(f"refusing to load an empty snapshot into {name}")
-    rows = with_event_date(snapshot).hint("rebalance", EVENT_DATE)
+    rows = gather_days(with_event_date(snapshot))
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static",
                                   "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows.write.insertInto(quote(name), overwrite=True)
