@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveylake.functions.packing import PACKED, pack_texts, unpack_texts
 from surveylake.functions.timestamps import utc_date
 from surveylake.operators.feed import late_feed_reconciliation
 from surveylake.plans.days import in_days, listed, replace_days
 from surveylake.plans.increments import follow_raw_table
 from surveylake.plans.snapshot import new_run_id
 from surveylake.plans.tables import partition_day_counts, published_parts, quote, with_event_date
-from surveylake.schema import EVENT_DATE
+from surveylake.schema import EVENT_DATE, RAW_COLUMNS
 from surveylake.session import use_utc
 
 
@@ -56,6 +57,23 @@ def reload_late_days(feed: DataFrame, loads: DataFrame, name: str, root: str) ->
             .where("fed").select(EVENT_DATE, "rows_before", "rows_after", in_days(days).alias("reloaded")))
 
 
+FILE_ROWS = 500_000
+
+
+def _without(stored: DataFrame, wrong: DataFrame) -> DataFrame:
+    """``stored`` less one equal row for each row of ``wrong``, gathered by day in a single shuffle.
+
+    Equal rows meet in one of a day's slots, whose number follows the largest day, and a slot is written by one task.
+    """
+    largest = partition_day_counts(stored).agg(F.max("row_count")).first()[0] or 0
+    key = [EVENT_DATE, "slot", "Timestamp", *PACKED]
+    slot = F.pmod(F.xxhash64("Timestamp", *PACKED), F.lit(largest // FILE_ROWS + 1)).alias("slot")
+    sides = [pack_texts(df.select(*RAW_COLUMNS, EVENT_DATE)).select("*", slot, F.lit(n).alias("n")) for df, n in ((stored, 1), (wrong, -1))]
+    left = sides[0].unionByName(sides[1]).repartition(EVENT_DATE, "slot").groupBy(*key).agg(F.sum("n").alias("n")).where("n > 0")
+    copies = left.select(EVENT_DATE, "Timestamp", *PACKED, F.explode(F.sequence(F.lit(1), F.col("n"))))
+    return unpack_texts(copies.sortWithinPartitions(EVENT_DATE).drop("col"))
+
+
 def recall_files(wrong: DataFrame, names: dict[str, str], root: str) -> DataFrame:
     """Take the rows of wrong feed files out of the published tables; returns the raw table.
 
@@ -71,7 +89,8 @@ def recall_files(wrong: DataFrame, names: dict[str, str], root: str) -> DataFram
     rows = with_event_date(wrong)
     days = [r[EVENT_DATE] for r in rows.select(EVENT_DATE).distinct().collect()]
     if days:
-        left = spark.table(quote(names["raw"])).where(in_days(days)).exceptAll(rows)
-        replace_days(left, days, names["raw"], f"{root}/raw", {"recalled": wrong.select("file_name").distinct()}, run_id)
+        stored = spark.table(quote(names["raw"])).where(in_days(days))
+        replace_days(_without(stored, rows), days, names["raw"], f"{root}/raw", {"recalled": wrong.select("file_name").distinct()},
+                     run_id, gathered=True)
     follow_raw_table(spark, names, root, run_id)
     return spark.table(quote(names["raw"]))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.plans.snapshot import new_run_id
-from surveylake.plans.tables import ensure_raw_table, materialize_table, publish_parts, published_parts, quote
+from surveylake.plans.tables import ensure_raw_table, gather_days, materialize_table, publish_parts, published_parts, quote
 from surveylake.schema import EVENT_DATE, RAW_COLUMNS
 from surveylake.session import session_settings
 
@@ -58,10 +58,11 @@ def hand_on_lists(spark: SparkSession, parts: list[str], version: str, folder: s
 
 
 def replace_days(rows: DataFrame, days: list[dt.date | None], name: str, root: str,
-                 new: dict[str, DataFrame] | None = None, run_id: str | None = None) -> DataFrame:
+                 new: dict[str, DataFrame] | None = None, run_id: str | None = None, gathered: bool = False) -> DataFrame:
     """Publish raw table ``name`` with ``rows`` as all that ``days`` hold, and the other days as they are.
 
     ``rows`` have the columns of the raw table and belong to ``days``. ``new`` has entries for the version's lists.
+    ``gathered`` rows lie together by day already and are written as they come.
     A day that lies in several folders keeps them all: its second folder goes to a second table, and so on.
     """
     spark = rows.sparkSession
@@ -79,7 +80,7 @@ def replace_days(rows: DataFrame, days: list[dt.date | None], name: str, root: s
         ensure_raw_table(spark, version, f"{folder}-{i}")
         if i == 0:
             with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-                rows.select(*RAW_COLUMNS, EVENT_DATE).hint("rebalance", EVENT_DATE).write.insertInto(quote(version))
+                (rows.select(*RAW_COLUMNS, EVENT_DATE) if gathered else gather_days(rows)).write.insertInto(quote(version))
         add_days(spark, version, {day: found[i] for day, found in folders.items() if i < len(found)})
     hand_on_lists(spark, parts, versions[0], folder, new)
     return publish_parts(spark, name, versions)

@@ -117,3 +117,13 @@ def test_nothing_is_recalled_without_files(spark, scratch):
     parts = tables.published_parts(spark, names["raw"])
     assert corrections.recall_files(_feed(spark, ("a.csv", 1, "Chile", 0)).where("false"), names, scratch).count() == 1
     assert tables.published_parts(spark, names["raw"]) == parts
+
+
+def test_recall_gathers_days_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(corrections, "FILE_ROWS", 2)
+    answers = spark.createDataFrame([_row(c, day) for c, day in [("Oman", 0)] * 3 + [("Chile", 0), ("Peru", 0), (None, None), (None, None)]], RAW_SCHEMA)
+    wrong = spark.createDataFrame([_row("Oman", 0), _row(None, None), _row("Fiji", 0)], RAW_SCHEMA)
+    left = corrections._without(tables.with_event_date(answers), tables.with_event_date(wrong))
+    assert Counter(r.Country for r in left.collect()) == {"Oman": 2, "Chile": 1, "Peru": 1, None: 1}
+    assert left._jdf.queryExecution().sparkPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert left._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
