@@ -187,3 +187,10 @@ def test_association_of_ten_billion_rows(spark):
     row = stats.association_of_cells(spark.createDataFrame(cells, "column_name string, value string, _t string, o long"), ["a"]).first()
     assert (row.n, row.dof) == (big, 1)
     assert abs(row.statistic / (0.04 * big) - 1) < 1e-9
+
+
+def test_training_partitions_follow_the_rows(spark):
+    rows = spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism)
+    spread = learn_ops.spread_for_training(rows, most_rows=20)
+    assert spread.rdd.getNumPartitions() == 50 and spread.count() == 1000
+    assert max(spread.rdd.glom().map(len).collect()) < 60
