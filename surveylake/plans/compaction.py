@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveylake.functions.packing import pack_texts, unpack_texts
 from surveylake.plans.days import add_days, file_path, hand_on_lists, in_days
 from surveylake.plans.snapshot import new_run_id
 from surveylake.plans.tables import ensure_raw_table, publish_parts, published_parts, quote
@@ -71,7 +72,8 @@ def merge_small_files(spark: SparkSession, name: str, root: str, target_bytes: i
         ensure_raw_table(spark, version, f"{root.rstrip('/')}/merged-{run_id}")
         chosen = rows.where(in_days(small)).join(files.where(in_days(small)).select("file", "bin"), "file")
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            chosen.repartition(EVENT_DATE, "bin").select(*RAW_COLUMNS, EVENT_DATE).write.insertInto(quote(version))
+            packed = pack_texts(chosen.select(*RAW_COLUMNS, EVENT_DATE, "bin")).repartition(EVENT_DATE, "bin")
+            unpack_texts(packed).select(*RAW_COLUMNS, EVENT_DATE).write.insertInto(quote(version))
         add_days(spark, version, {d[EVENT_DATE]: d.folder for d in days if d[EVENT_DATE] not in small})
         stored = _with_files(spark, [version]).groupBy(EVENT_DATE).agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files")).collect()
