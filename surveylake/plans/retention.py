@@ -24,7 +24,8 @@ def _store_version(rows: DataFrame, database: str, run_id: str) -> int:
     """Store snapshot, raw table and fact table of one refresh; returns the number of rows. Without rows, nothing stays."""
     spark = rows.sparkSession
     snapshot, raw, facts = (f"{database}.{kind}__{run_id}" for kind in _STORED)
-    rows.write.saveAsTable(quote(snapshot), format="parquet")
+    with split_csv.piece_by_piece(spark):
+        rows.write.saveAsTable(quote(snapshot), format="parquet")
     stored = spark.table(quote(snapshot))
     count = stored.count()
     if count:

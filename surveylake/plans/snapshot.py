@@ -48,7 +48,8 @@ def lake_snapshot(listing: DataFrame, lake_root: str, run_id: str | None = None,
     landing.require_inputs(listing, incoming)
     run_id = run_id or new_run_id()
     uri = f"{lake_root.rstrip('/')}/snapshot/run={run_id}"
-    rows = write_snapshot(split_csv.read_survey_csv(listing, incoming), uri)
+    with split_csv.piece_by_piece(listing.sparkSession):
+        rows = write_snapshot(split_csv.read_survey_csv(listing, incoming), uri)
     return publish_view(listing.sparkSession, name, f"SELECT * FROM parquet.`{uri}`") if name else rows
 
 
@@ -61,7 +62,8 @@ def repaired_snapshot(listing: DataFrame, mappings: DataFrame, lake_root: str, r
     use_utc(listing.sparkSession)
     landing.require_inputs(listing, incoming)
     rows = landing.bind_by_name(split_csv.read_records(split_csv.listing_pieces(listing, incoming)))
-    return write_snapshot(apply_answer_mappings(rows, mappings), f"{lake_root.rstrip('/')}/repaired/run={run_id or new_run_id()}")
+    with split_csv.piece_by_piece(listing.sparkSession):
+        return write_snapshot(apply_answer_mappings(rows, mappings), f"{lake_root.rstrip('/')}/repaired/run={run_id or new_run_id()}")
 
 
 @dataclass

@@ -16,12 +16,14 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveylake.session import use_utc
+from surveylake.session import session_settings, use_utc
 from surveylake.sources.landing import INCOMING, bind_raw, file_name, record_fields, selected_objects
 
 PIECE_BYTES = 8 << 20
@@ -77,8 +79,8 @@ def _report(data: bytes, inside: bool) -> dict[str, int | bool]:
     as_text = begun
     if runs_on and not carried:
         continued = inside and last.start() == 0
-        again = list(_records(data[last.start():], continued, True))
-        as_text += sum(r[1] not in (b"", b"\r") for r in again[continued:]) - last_counts
+        again = islice(_records(data[last.start():], continued, True), int(continued), None)
+        as_text += sum(r[1] not in (b"", b"\r") for r in again) - last_counts
     return {"begun": begun, "begun_as_text": as_text, "runs_on": runs_on, "carried": carried}
 
 
@@ -108,6 +110,15 @@ def _cut(piece_bytes: int):
     return run
 
 
+def piece_by_piece(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark hands files and pieces to Python one at a time.
+
+    Otherwise it gathers them up to 64 MB, and a worker holds two such batches. Loads write what they read in this
+    block, so a worker's memory depends on the largest file alone and not on how many there are.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+
+
 def listing_pieces(listing: DataFrame, incoming: str = INCOMING, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The CSV inputs of a landing listing, zip members included, in pieces of about ``piece_bytes``.
 
@@ -150,13 +161,16 @@ def folder_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYT
 
 
 def _reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    report = pa.struct({"begun": pa.int64(), "begun_as_text": pa.int64(), "runs_on": pa.bool_(), "carried": pa.bool_()})
     for batch in batches:
-        data = batch["data"].to_pylist()
+        lines, outside, inside = [], [], []
+        for piece in batch["data"]:
+            data = piece.as_py()
+            lines.append(data.count(b"\n"))
+            outside.append(_report(data, False))
+            inside.append(_report(data, True))
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in _KEY), pa.array([d.count(b"\n") for d in data], pa.int64()),
-             *(pa.array([_report(d, inside) for d in data], pa.struct(
-                 {"begun": pa.int64(), "begun_as_text": pa.int64(), "runs_on": pa.bool_(), "carried": pa.bool_()}))
-               for inside in (False, True))],
+            [*(batch[c] for c in _KEY), pa.array(lines, pa.int64()), pa.array(outside, report), pa.array(inside, report)],
             [*_KEY, "lines", "outside", "inside"])
 
 

@@ -10,7 +10,7 @@ import pytest
 from surveylake.plans import prefix, retention, snapshot, tables
 from surveylake.schema import RAW_COLUMNS
 from surveylake.session import fresh_name
-from surveylake.sources import landing
+from surveylake.sources import landing, split_csv
 from tests import plain_landing
 
 
@@ -107,3 +107,30 @@ def test_old_versions_are_retired(spark, scratch, monkeypatch):
     left = set(os.listdir(f"{scratch}/tables"))
     assert old <= left and len(left - old) == 6, "versions of another run stay"
     assert tables.published_parts(spark, f"{database}.raw")[0].rsplit(".", 1)[-1].lower() in left
+
+
+@pytest.mark.parametrize("load", ["snapshot", "repaired", "refreshes"])
+def test_loads_hold_one_piece_at_a_time(spark, scratch, monkeypatch, load):
+    def alone(step):
+        def run(batches):
+            for batch in batches:
+                assert len(batch) == 1, "a worker got several files or pieces at once"
+                yield from step(iter([batch]))
+        return run
+    cut, read = split_csv._cut, split_csv._read
+    monkeypatch.setattr(split_csv, "_cut", lambda size: alone(cut(size)))
+    monkeypatch.setattr(split_csv, "_reports", alone(split_csv._reports))
+    monkeypatch.setattr(split_csv, "_read", lambda whole: alone(read(whole)))
+    listing = _listing(spark, [(f"{i}.csv", TIME, ",".join(RAW_COLUMNS) + "\n2025-03-01 10:00:00,Male\n") for i in range(20)]).coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    if load == "snapshot":
+        found = snapshot.lake_snapshot(listing, scratch).count()
+    elif load == "repaired":
+        nothing = spark.createDataFrame([], "mapping_id bigint, column_name string, variant string, canonical string")
+        found = snapshot.repaired_snapshot(listing, nothing, scratch).count()
+    else:
+        database = fresh_name("refreshes")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/tables'")
+        found = retention.refresh_by_month(listing, database).first().row_count
+    assert found == 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
